@@ -1,12 +1,13 @@
 """Spark session settings and the shared output folder.
 
 Jobs that write tables or checkpoints put them below the folder the cluster
-names in ``spark.checkpoint.dir``.  The library only reads that setting; it
-never invents a machine-local folder.
+names in ``spark.checkpoint.dir``.  The library reads that setting and only
+makes its own folder for a local-mode session that names none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     Taken from the session: the SparkContext checkpoint folder, else the
-    ``spark.checkpoint.dir`` setting.  Raises when neither is set, because a
-    job that writes must not fall back to a folder only one machine sees.
+    ``spark.checkpoint.dir`` setting.  A local-mode session without either
+    gets a fresh temporary folder (one machine is the whole cluster there);
+    on a cluster the job fails instead, because a folder only one machine
+    sees would lose data when executors move.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="laneqc-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job output"

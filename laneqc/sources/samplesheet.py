@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from laneqc.schemas import REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 
 # White space stripped from both ends of a line.
-_WS = r"' \t\r\n\f'"
+_WS = r"concat(' \t\r\n', chr(11), chr(12))"
 
 _DATA_OPENERS = ("[Data]", "[data]", "[BCLConvert_Data]")
 

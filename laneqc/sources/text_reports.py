@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WS = r"' \t\r\n\f'"
+_WS = r"concat(' \t\r\n', chr(11), chr(12))"
 
 
 def index_summary_blocks(summaries: DataFrame) -> DataFrame:

@@ -187,16 +187,13 @@ def with_undetermined_share(overview: DataFrame) -> DataFrame:
 def heavy_hitters(unknown: DataFrame, phi: float = 0.001) -> DataFrame:
     """Barcodes holding at least ``phi`` of all unknown reads, with their read totals.
 
-    Exact: a partial-aggregated sum per barcode, then a filter against the
-    grand total (a one-row aggregate joined back).  It meets any error bound
-    an approximate sketch would be allowed.
+    Exact: a partial-aggregated sum per barcode, filtered against the grand
+    total, which runs once as a scalar subquery (one number, no join).  It
+    meets any error bound an approximate sketch would be allowed.
     """
-    per_barcode = unknown.groupBy("Barcode").agg(sum0("Reads").alias("Reads")).withColumn("one", F.lit(1))
-    # A global aggregate is exactly one row, so broadcasting it is size-bounded.
-    total = unknown.agg(sum0("Reads").alias("T")).withColumn("one", F.lit(1))
-    return per_barcode.join(F.broadcast(total), "one").filter(
-        F.col("Reads").cast("double") >= F.lit(phi) * F.col("T").cast("double")
-    ).select("Barcode", "Reads")
+    per_barcode = unknown.groupBy("Barcode").agg(sum0("Reads").alias("Reads"))
+    total = unknown.agg(sum0("Reads").alias("T")).scalar()
+    return per_barcode.filter(F.col("Reads").cast("double") >= F.lit(phi) * total.cast("double"))
 
 
 def distinct_unknown_approx(unknown: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -157,22 +157,16 @@ def export_lane_table_db(spark: SparkSession, root: str) -> DataFrame:
     return proj.export_lane_table_db(proj.export_lane_table(_stats(spark, root, True).joined))
 
 
-def _all_manifests(spark: SparkSession, root: str, suffix: str) -> list[str]:
-    """Manifest paths ending in ``suffix`` (the manifest list is tiny next to the data it names)."""
-    m = Catalog(spark, root).manifests().select("manifest_path")
-    return sorted(r[0] for r in m.filter(F.col("manifest_path").endswith(suffix)).collect())
-
-
 def stats_report_tables(spark: SparkSession, root: str) -> DataFrame:
     """Legacy report job over the facility manifests: writes all report tables, returns the sample table."""
     cat = Catalog(spark, root)
+    manifests = cat.manifests()
     return reports.stats_report(
         spark,
-        cat.manifests(),
+        manifests.filter(F.col("manifest_path").endswith("_stats.txt")),
+        manifests.filter(F.col("manifest_path").endswith("_sheets.txt")),
         cat.stats_files(),
         cat.sample_sheets(),
-        _all_manifests(spark, root, "_stats.txt"),
-        _all_manifests(spark, root, "_sheets.txt"),
         new_output_dir(spark, "stats_report"),
     )
 

@@ -44,11 +44,14 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
-def select_by_manifests(
-    manifests: DataFrame, table: DataFrame, path_column: str, manifest_paths: list[str]
-) -> DataFrame:
-    """Rows of ``table`` whose path is listed in the given manifests; a listed path without row fails."""
-    lines = manifest_lines(manifests.filter(F.col("manifest_path").isin(manifest_paths)))
+def select_by_manifests(manifests: DataFrame, table: DataFrame, path_column: str) -> DataFrame:
+    """Rows of ``table`` whose path is listed in ``manifests``; a listed path without row fails.
+
+    ``manifests`` holds the chosen manifest rows (``manifest_path``,
+    ``content``).  The paths they list stay a DataFrame: selection is a
+    semi-join, so any number of listed files is handled on the executors.
+    """
+    lines = manifest_lines(manifests)
     checked = check_manifest_paths(lines, table.select(F.col(path_column).alias("path")))
     _fail_on_missing(checked.filter(~F.col("found")), "listed files not found", "path")
     listed = lines.select(F.col("path").alias(path_column)).distinct()
@@ -57,22 +60,25 @@ def select_by_manifests(
 
 def stats_report(
     spark: SparkSession,
-    manifests: DataFrame,
+    stats_manifests: DataFrame,
+    sheet_manifests: DataFrame,
     stats_table: DataFrame,
     sheets_table: DataFrame,
-    stats_manifests: list[str],
-    sheet_manifests: list[str],
     out_dir: str,
     barcode_limit: int = 20,
 ) -> DataFrame:
     """Run the legacy report job; returns the per-lane sample table with projects.
 
+    ``stats_manifests`` and ``sheet_manifests`` are manifest rows
+    (``manifest_path``, ``content``) listing statistics files and sample
+    sheets; only the listed files contribute, also to the lane totals.
+
     Writes below ``out_dir``: ``lane_summary``, ``project_count``,
     ``project_undetermined``, ``undetermined_top``, ``flowcell_clusters``,
     ``sample_distribution`` and ``sample_table`` (the returned rows).
     """
-    stats = select_by_manifests(manifests, stats_table, "file_path", stats_manifests)
-    sheets = select_by_manifests(manifests, sheets_table, "sheet_path", sheet_manifests)
+    stats = select_by_manifests(stats_manifests, stats_table, "file_path")
+    sheets = select_by_manifests(sheet_manifests, sheets_table, "sheet_path")
     f = StatsFrames(stats, sheets)
     _write(f.lane_summary, f"{out_dir}/lane_summary")
     lanes = spark.read.parquet(f"{out_dir}/lane_summary")

@@ -11,12 +11,11 @@ the same inputs, so a restart neither loses nor recounts files.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneqc.operators import stats as st
+from laneqc.plans.bronze import complete_versions
 
 KEYS = ["RunId", "Lane"]
 COLUMNS = ["RunId", "Lane", "Total_cluster_raw", "Total_cluster_pf", "Total_yield"]
@@ -27,23 +26,9 @@ def running_lane_totals(stream: DataFrame) -> DataFrame:
     return st.lane_summary(st.extract_lanes(stream))
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest complete version of the lane-totals table, or None before the first batch."""
-    versions = _versions(spark, table_dir)
+    versions = complete_versions(spark, table_dir)
     if not versions:
         return None
     return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
@@ -52,7 +37,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def _upsert(table_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = [v for v in _versions(spark, table_dir) if v < batch_id]
+        previous = [v for v in complete_versions(spark, table_dir) if v < batch_id]
         changed = batch.select(*COLUMNS)
         if previous:
             base = spark.read.parquet(f"{table_dir}/v={previous[-1]}").select(*COLUMNS)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneqc.functions.arrays import let
+
 _WS = r"concat(' \t\r\n', chr(11), chr(12))"
 
 
@@ -20,34 +22,24 @@ def index_summary_blocks(summaries: DataFrame) -> DataFrame:
     value line; ``Total_Reads`` and ``PF_Reads`` are the values under 'Total
     Reads' and 'PF Reads'.  A block cut short by another 'Lane' line or the
     end of the text gives no row; when a lane repeats in one file, the later
-    block wins.
+    block wins.  The file's lines are split once and bound to a lambda
+    variable, so each line is visited a constant number of times.
     """
-    staged = (
-        summaries.select("summary_path", "run_folder", "content")
-        .withColumn("L", F.expr("transform(split(content, '\\n', -1), l -> regexp_replace(l, '\\r$', ''))"))
-        .withColumn(
-            "starts",
-            F.expr(
-                "filter(sequence(0, size(L) - 1), i -> startswith(L[i], 'Lane') "
-                "AND i + 2 < size(L) AND NOT startswith(L[i + 1], 'Lane') AND NOT startswith(L[i + 2], 'Lane'))"
-            ),
-        )
-        .withColumn(
-            "blocks",
-            F.expr(
-                f"transform(starts, i -> named_struct("
-                f"'pos', i, "
-                f"'lane', try_cast(trim(BOTH {_WS} FROM replace(substring_index(L[i], ',', 1), 'Lane', '')) AS int), "
-                f"'hdr', transform(split(L[i + 1], ',', -1), h -> trim(BOTH {_WS} FROM h)), "
-                f"'val', split(L[i + 2], ',', -1)))"
-            ),
-        )
-        .withColumn(
-            "blocks",
-            F.expr("filter(blocks, b -> NOT exists(blocks, c -> c.lane <=> b.lane AND c.pos > b.pos))"),
-        )
+    lines = "transform(split(content, '\\n', -1), l -> regexp_replace(l, '\\r$', ''))"
+    starts = (
+        "filter(if(size(L) < 3, cast(array() AS array<int>), sequence(0, size(L) - 3)), "
+        "i -> startswith(L[i], 'Lane') AND NOT startswith(L[i + 1], 'Lane') AND NOT startswith(L[i + 2], 'Lane'))"
+    )
+    block = (
+        f"named_struct("
+        f"'pos', i, "
+        f"'lane', try_cast(trim(BOTH {_WS} FROM replace(substring_index(L[i], ',', 1), 'Lane', '')) AS int), "
+        f"'hdr', transform(split(L[i + 1], ',', -1), h -> trim(BOTH {_WS} FROM h)), "
+        f"'val', split(L[i + 2], ',', -1))"
     )
-    rows = staged.select("summary_path", "run_folder", F.explode("blocks").alias("b"))
+    latest = "filter(BK, x -> NOT exists(BK, y -> y.lane <=> x.lane AND y.pos > x.pos))"
+    expr = let(lines, "L", let(f"transform({starts}, i -> {block})", "BK", latest))
+    rows = summaries.select("summary_path", "run_folder", F.explode(F.expr(expr)).alias("b"))
     value = (
         "try_cast(trim(BOTH {ws} FROM try_element_at(b.val, cast(array_position(b.hdr, '{name}') AS int))) AS BIGINT)"
     )

@@ -23,6 +23,13 @@ from laneqc.operators import hamming as ham
 from laneqc.operators import projects as proj
 from laneqc.operators import stats as st
 from laneqc.plans.frames import ReportFrames, StatsFrames
+from laneqc.schemas import (
+    DEMUX_STATS_COLUMNS,
+    INDEX_HOPPING_COLUMNS,
+    QUALITY_METRICS_COLUMNS,
+    TOP_UNKNOWN_COLUMNS,
+)
+from laneqc.sources.tables import require_columns
 from laneqc.sources.text_reports import check_manifest_paths, manifest_lines
 
 
@@ -173,6 +180,13 @@ def bclconvert_report(
     ``project_reads``, ``project_count``, ``undetermined_table``,
     ``index_hopping``, ``hop_matrix`` and ``min_hamming`` below ``out_dir``.
     """
+    for df, spec, what in (
+        (frames.demux, DEMUX_STATS_COLUMNS, "demultiplexing report"),
+        (frames.quality, QUALITY_METRICS_COLUMNS, "quality report"),
+        (frames.unknown, TOP_UNKNOWN_COLUMNS, "unknown-barcode report"),
+        (frames.hopping, INDEX_HOPPING_COLUMNS, "index-hopping report"),
+    ):
+        require_columns(df, [*spec, "run_folder"], what)
     folders = frames.demux.select("run_folder").distinct()
     no_sheet = folders.join(frames.sheets.select("run_folder"), "run_folder", "left_anti")
     _fail_on_missing(no_sheet, "folders without sample sheet", "run_folder")

@@ -23,6 +23,18 @@ class SchemaMismatchError(ValueError):
     """A table does not carry the nested schema the jobs rely on."""
 
 
+def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
+    """Fail unless ``df`` has every column of ``columns`` (report column specs or names).
+
+    The check reads the plan's schema only, before any data is read.
+    """
+    names = [c[1] if isinstance(c, tuple) else c for c in columns]
+    missing = [c for c in names if c not in df.columns]
+    if missing:
+        raise SchemaMismatchError(f"{what} lacks required columns {missing}")
+    return df
+
+
 class Catalog:
     """Opens the facility tables below ``root`` (``<root>/<table>.parquet``)."""
 

@@ -157,3 +157,9 @@ def test_csv_reports_reader(spark, tmp_path):
     bad.write_text("Lane,SampleID\n1,S1\n")
     with pytest.raises(files.MissingColumnsError, match="Index"):
         files.read_demux_stats(spark, [str(good), str(bad)])
+
+
+def test_report_load_checks_required_columns(spark, tmp_path):
+    demux = spark.createDataFrame([("/r", 1, "S")], "run_folder string, Lane int, SampleID string")
+    with pytest.raises(ValueError, match="demultiplexing report lacks"):
+        bronze.ingest_reports(spark, demux, demux, demux, demux, str(tmp_path / "b"))

@@ -147,13 +147,20 @@ def instrument_monthly_qc(lanes_summary: DataFrame, samples: DataFrame) -> DataF
 
 def run_overview_stats(stats: DataFrame) -> DataFrame:
     """Per statistics file folder: lanes, samples, PF clusters and undetermined reads."""
-    lanes = stats.select("run_folder", F.explode("ConversionResults").alias("c")).filter(F.col("c").isNotNull())
+    # Field arrays keep the scan to the few nested columns used here.
+    lane_fields = F.arrays_zip(
+        F.col("ConversionResults.LaneNumber").alias("LaneNumber"),
+        F.col("ConversionResults.TotalClustersPF").alias("TotalClustersPF"),
+        F.col("ConversionResults.Undetermined.NumberReads").alias("Undetermined"),
+    )
+    lanes = stats.select("run_folder", F.explode(lane_fields).alias("c"))
     lane_part = lanes.groupBy("run_folder").agg(
         F.count_distinct("c.LaneNumber").alias("N_lanes"),
         sum0("c.TotalClustersPF").alias("Total_pf"),
-        sum0("c.Undetermined.NumberReads").alias("Undetermined"),
+        sum0("c.Undetermined").alias("Undetermined"),
     )
-    samples = lanes.select("run_folder", F.explode("c.DemuxResults").alias("d")).filter(F.col("d").isNotNull())
+    demux = stats.select("run_folder", F.explode("ConversionResults.DemuxResults").alias("ds"))
+    samples = demux.select("run_folder", F.explode("ds").alias("d")).filter(F.col("d").isNotNull())
     sample_part = samples.groupBy("run_folder").agg(F.count_distinct("d.SampleId").alias("N_samples"))
     folders = stats.select("run_folder").distinct()
     return (

@@ -10,6 +10,8 @@ lane numbers never concentrates the facility into a few tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,27 @@ def _read_sum(field: str) -> F.Column:
     )
 
 
+LANE_FIELDS = ("LaneNumber", "TotalClustersRaw", "TotalClustersPF", "Yield")
+
+
+def _lane_arrays(*fields: str) -> F.Column:
+    """The named fields of every ConversionResults element, zipped back into one array of structs.
+
+    Each ``ConversionResults.<field>`` is a plain field array, which the
+    Parquet scan prunes to: a lane query reads a few numbers per lane
+    instead of the whole nested document with every sample's data.
+    """
+    return F.arrays_zip(*[F.col(f"ConversionResults.{f}").alias(f) for f in fields])
+
+
 def lane_elements(stats: DataFrame) -> DataFrame:
-    """One row per non-null ConversionResults element, with its array position."""
-    return (
-        stats.select("file_path", "RunId", F.posexplode("ConversionResults").alias("lane_pos", "c"))
-        .filter(F.col("c").isNotNull())
-    )
+    """One row per ConversionResults element with its lane fields (``c``) and array position.
+
+    An element whose fields are all null (a null element included) gives no row.
+    """
+    rows = stats.select("file_path", "RunId", F.posexplode(_lane_arrays(*LANE_FIELDS)).alias("lane_pos", "c"))
+    any_field = reduce(lambda a, b: a | b, [F.col(f"c.{f}").isNotNull() for f in LANE_FIELDS])
+    return rows.filter(any_field)
 
 
 def extract_lanes(stats: DataFrame) -> DataFrame:
@@ -59,8 +76,13 @@ def lane_summary(lanes: DataFrame, run_keys=("RunId",)) -> DataFrame:
 
 
 def sample_elements(stats: DataFrame) -> DataFrame:
-    """One row per DemuxResults element inside its own lane element, with positions."""
-    lanes = lane_elements(stats)
+    """One row per DemuxResults element inside its own lane element, with positions.
+
+    Only the lane number and the sample array of each lane are read.
+    """
+    lanes = stats.select(
+        "file_path", "RunId", F.posexplode(_lane_arrays("LaneNumber", "DemuxResults")).alias("lane_pos", "c")
+    )
     return lanes.select(
         "file_path",
         "RunId",

@@ -242,3 +242,22 @@ def flowcell_reads(blocks: DataFrame) -> DataFrame:
         "Total_Reads",
         "PF_Reads",
     )
+
+
+def hopping_rate(hopping: DataFrame) -> DataFrame:
+    """Per folder and lane: reads of expected index pairs, reads of hopped pairs and the hopped share.
+
+    A hopped pair is a row without sample id.  Exact repeated rows (a folder
+    loaded twice) count once.
+    """
+    clean = hopping.dropDuplicates()
+    hopped = F.col("SampleID").isNull()
+    per_lane = clean.groupBy("run_folder", "Lane").agg(
+        F.coalesce(F.sum(F.when(~hopped, F.col("NumReads"))), F.lit(0)).cast("bigint").alias("Expected_reads"),
+        F.coalesce(F.sum(F.when(hopped, F.col("NumReads"))), F.lit(0)).cast("bigint").alias("Hopped_reads"),
+    )
+    return per_lane.withColumn(
+        "Pct_hopped",
+        F.try_divide(F.col("Hopped_reads").cast("double"), (F.col("Expected_reads") + F.col("Hopped_reads")).cast("double"))
+        * F.lit(100.0),
+    )

@@ -283,3 +283,50 @@ def size_bucket(summary: DataFrame) -> DataFrame:
         .otherwise(1400)
     )
     return per_run.select("RunId", F.col("Max_samples").cast("bigint"), size.cast("int").alias("Size"))
+
+
+def lane_undetermined(stats: DataFrame) -> DataFrame:
+    """Per run and lane: PF clusters, undetermined reads and their share of the PF clusters.
+
+    Sums over all statistics files of the run.  Only the lane number, the
+    PF total and the undetermined read count of each lane are read.
+    """
+    lanes = stats.select(
+        "RunId",
+        F.explode(
+            F.arrays_zip(
+                F.col("ConversionResults.LaneNumber").alias("Lane"),
+                F.col("ConversionResults.TotalClustersPF").alias("PF"),
+                F.col("ConversionResults.Undetermined.NumberReads").alias("Und"),
+            )
+        ).alias("c"),
+    ).filter(F.col("c.Lane").isNotNull())
+    totals = lanes.groupBy("RunId", F.col("c.Lane").alias("Lane")).agg(
+        sum0("c.PF").alias("Total_cluster_pf"), sum0("c.Und").alias("Undetermined_reads")
+    )
+    return totals.withColumn("Pct_undetermined", percent("Undetermined_reads", "Total_cluster_pf"))
+
+
+def lane_read_quality(stats: DataFrame) -> DataFrame:
+    """Per run, lane and read number: yield, Q30 share and mean quality over all samples' reads.
+
+    A read that is worse than the others of its lane (a late-cycle quality
+    drop on read 2, say) shows here before it shows per sample.  Read
+    metrics of every sample of every file of the run are summed; partial
+    aggregation leaves a handful of rows per task before the shuffle.
+    """
+    reads = sample_elements(stats).select("RunId", "Lane", F.explode("d.ReadMetrics").alias("r"))
+    per_read = (
+        reads.filter(F.col("Lane").isNotNull() & F.col("r.ReadNumber").isNotNull())
+        .groupBy("RunId", "Lane", F.col("r.ReadNumber").alias("ReadNumber"))
+        .agg(
+            sum0("r.Yield").alias("Yield"),
+            sum0("r.YieldQ30").alias("Yield_q30"),
+            sum0("r.QualityScoreSum").alias("Qual_score_sum"),
+        )
+    )
+    return per_read.select(
+        "RunId", "Lane", "ReadNumber", "Yield", "Yield_q30",
+        percent("Yield_q30", "Yield").alias("Pct_q30"),
+        ratio("Qual_score_sum", "Yield").alias("Mean_quality"),
+    )

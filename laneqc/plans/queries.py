@@ -111,6 +111,16 @@ def flowcell_clusters(spark: SparkSession, root: str) -> DataFrame:
     return st.flowcell_clusters(_stats(spark, root).lane_summary)
 
 
+def lane_undetermined(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and lane: PF clusters, undetermined reads and their share."""
+    return st.lane_undetermined(Catalog(spark, root).stats_files())
+
+
+def lane_read_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, lane and read number: yield, Q30 share and mean quality over all samples."""
+    return st.lane_read_quality(Catalog(spark, root).stats_files())
+
+
 def size_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Chart size class per run from the largest sample count of any lane."""
     return st.size_bucket(_stats(spark, root).summary)
@@ -273,6 +283,11 @@ def min_hamming(spark: SparkSession, root: str) -> DataFrame:
     return ham.min_hamming(parse_sheets_v2(Catalog(spark, root).sample_sheets()))
 
 
+def nearest_index_neighbor(spark: SparkSession, root: str) -> DataFrame:
+    """Per sheet row: smallest index distance to another row of its group and how many rows lie at it."""
+    return ham.nearest_index_neighbor(parse_sheets_v2(Catalog(spark, root).sample_sheets()))
+
+
 def flag_low_hamming(spark: SparkSession, root: str) -> DataFrame:
     """Sheet groups whose smallest index distance is below 3."""
     return ham.flag_low_hamming(min_hamming(spark, root), 3)
@@ -368,6 +383,11 @@ def index_hopping(spark: SparkSession, root: str) -> DataFrame:
     return _reports(spark, root).hopped
 
 
+def hopping_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder and lane: expected-pair reads, hopped-pair reads and the hopped share."""
+    return bcl.hopping_rate(Catalog(spark, root).index_hopping_counts())
+
+
 def hop_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Hopped reads per folder, lane and index label."""
     return _reports(spark, root).hop_matrix

@@ -261,3 +261,26 @@ def hopping_rate(hopping: DataFrame) -> DataFrame:
         F.try_divide(F.col("Hopped_reads").cast("double"), (F.col("Expected_reads") + F.col("Hopped_reads")).cast("double"))
         * F.lit(100.0),
     )
+
+
+def lane_read_quality_bcl(quality: DataFrame) -> DataFrame:
+    """Per folder, lane and read (1, 2, I1, I2): yield, Q30 share and mean quality over all samples.
+
+    Index reads are kept, since a poor index read explains a high
+    undetermined share.  Exact repeated rows count once; the undetermined
+    rows are included, as they are part of the lane's reads.
+    """
+    per_read = (
+        quality.dropDuplicates()
+        .groupBy("run_folder", "Lane", "ReadNumber")
+        .agg(
+            sum0("Yield").alias("Yield"),
+            sum0("YieldQ30").alias("Yield_q30"),
+            sum0("QualityScoreSum").alias("Qual_score_sum"),
+        )
+    )
+    return per_read.select(
+        "run_folder", "Lane", "ReadNumber", "Yield", "Yield_q30",
+        (F.try_divide(F.col("Yield_q30").cast("double"), F.col("Yield").cast("double")) * F.lit(100.0)).alias("Pct_q30"),
+        F.try_divide(F.col("Qual_score_sum").cast("double"), F.col("Yield").cast("double")).alias("Mean_quality"),
+    )

@@ -383,6 +383,11 @@ def index_hopping(spark: SparkSession, root: str) -> DataFrame:
     return _reports(spark, root).hopped
 
 
+def lane_read_quality_bcl(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder, lane and read of newer runs: yield, Q30 share and mean quality."""
+    return bcl.lane_read_quality_bcl(Catalog(spark, root).quality_metrics())
+
+
 def hopping_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per folder and lane: expected-pair reads, hopped-pair reads and the hopped share."""
     return bcl.hopping_rate(Catalog(spark, root).index_hopping_counts())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from laneqc.functions.sequence import reverse_complement
 UNDETERMINED = "Undetermined"
 
 
-def run_of_folder(folder) -> F.Column:
-    """Run name of an output folder: the path segment after '/facility/seqdata/'."""
+# Folder below which the facility keeps one folder per sequencing run.
+SEQDATA_ROOT = "/facility/seqdata/"
+
+
+def run_of_folder(folder, seqdata_root: str = SEQDATA_ROOT) -> F.Column:
+    """Run name of an output folder: the path segment right after ``seqdata_root``."""
     c = F.col(folder) if isinstance(folder, str) else folder
-    return F.regexp_extract(c, r"/facility/seqdata/([^/]+)", 1)
+    return F.regexp_extract(c, re.escape(seqdata_root) + r"([^/]+)", 1)
 
 
 def sample_project_conflicts(sheet_rows: DataFrame) -> DataFrame:

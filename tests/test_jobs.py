@@ -136,6 +136,7 @@ def test_stats_json_reader(spark, tmp_path):
     path.write_text(json.dumps(doc, indent=2))
     df = files.read_stats_json(spark, [str(path)])
     assert rows_of(st.extract_lanes(df), ["RunId", "Lane", "Total_cluster_pf"]) == [("R9", 1, 4)]
+    # Deliberately broken document, made up for the test.
     (tmp_path / "bad.json").write_text("{ not json")
     with pytest.raises(Exception):
         files.read_stats_json(spark, [str(tmp_path / "bad.json")]).collect()

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneqc.functions.arrays import let
 from laneqc.schemas import REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 
 # White space stripped from both ends of a line.
@@ -37,11 +38,6 @@ def _stripped_lines(content: str = "content") -> str:
     return f"transform(split({content}, '\\n', -1), l -> trim(BOTH {_WS} FROM l))"
 
 
-def _let(value: str, name: str, body: str) -> str:
-    """Bind ``value`` to lambda variable ``name`` inside ``body``, evaluating it once."""
-    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
-
-
 def _section_rows_v2(df: DataFrame) -> DataFrame:
     """One row per sheet with ``first_header`` and its data rows as an array of (fields, header).
 
@@ -52,7 +48,7 @@ def _section_rows_v2(df: DataFrame) -> DataFrame:
     result = (
         "named_struct("
         "'first_header', element_at(transform(filter(I, r -> r.h), r -> split(L[r.p], ',', -1)), 1), "
-        "'data_rows', " + _let(
+        "'data_rows', " + let(
             "map_from_entries(transform(filter(I, r -> r.h), r -> struct(r.s, split(L[r.p], ',', -1))))",
             "H",
             "transform(filter(I, r -> NOT r.h), "
@@ -68,16 +64,16 @@ def _section_rows_v2(df: DataFrame) -> DataFrame:
         "filter(sequence(0, size(L) - 1), p -> L[p] <> '' AND NOT startswith(L[p], '[') "
         "AND array_contains(O, array_max(filter(M, m -> m <= p))))"
     )
-    expr = _let(
+    expr = let(
         _stripped_lines(),
         "L",
-        _let(
+        let(
             "filter(sequence(0, size(L) - 1), i -> startswith(L[i], '['))",
             "M",
-            _let(
+            let(
                 f"filter(M, m -> {opener})",
                 "O",
-                _let(cand, "C", _let(secs, "S", _let(info, "I", result))),
+                let(cand, "C", let(secs, "S", let(info, "I", result))),
             ),
         ),
     )
@@ -100,13 +96,13 @@ def _section_rows_v1(df: DataFrame) -> DataFrame:
         "'data_rows', transform(slice(P, 2, greatest(size(P) - 1, 0)), "
         "l -> named_struct('fields', split(l, ',', -1), 'header', split(P[0], ',', -1))))"
     )
-    expr = _let(
+    expr = let(
         "split(content, '\\n', -1)",
         "R",
-        _let(
+        let(
             "array_position(transform(R, l -> startswith(l, '[Data]')), true)",
             "T",
-            _let(f"if(T = 0, cast(array() AS array<string>), {part})", "P", result),
+            let(f"if(T = 0, cast(array() AS array<string>), {part})", "P", result),
         ),
     )
     parsed = df.withColumn("parsed", F.expr(expr))

@@ -18,9 +18,26 @@ from laneqc.functions.sequence import dual_barcode, index_label, reverse_complem
 UNDETERMINED = "Undetermined"
 
 
+SAMPLE_KEYS = ["run_folder", "Lane", "SampleID"]
+
+
+def drop_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact repeated rows removed, with the rows hashed on ``keys``.
+
+    ``keys`` is a part of the grouping keys of the aggregation that follows.
+    One exchange then serves both steps: the repeat removal (whose keys, all
+    columns, include ``keys``) and the aggregation (whose keys include them
+    too), so the report is shuffled once instead of twice.  Copies of a
+    folder loaded twice sit in different files, so removing repeats before
+    the shuffle would save little.  The keys stay fine-grained (folder, lane
+    and sample or barcode), so no single value gathers a large share.
+    """
+    return rows.repartition(*keys).dropDuplicates()
+
+
 def demux_stats_combined(demux: DataFrame) -> DataFrame:
     """Per folder, lane, sample and index: summed read counts and plain means of the fractions."""
-    clean = demux.dropDuplicates().withColumn("Index", F.coalesce("IndexSequence", F.lit("")))
+    clean = drop_repeats(demux, SAMPLE_KEYS).withColumn("Index", F.coalesce("IndexSequence", F.lit("")))
     return clean.groupBy("run_folder", "Lane", "SampleID", "Index").agg(
         sum0("NumReads").alias("Reads"),
         sum0("NumPerfectIndexReads").alias("Perfect_index_reads"),
@@ -36,7 +53,7 @@ def demux_stats_combined(demux: DataFrame) -> DataFrame:
 def quality_metrics_combined(quality: DataFrame) -> DataFrame:
     """Per folder, lane, sample, index pair and read: summed yields, plain means of quality ratios."""
     clean = (
-        quality.dropDuplicates()
+        drop_repeats(quality, SAMPLE_KEYS)
         .filter(F.col("index").isNotNull())
         .withColumn("index2", F.coalesce("index2", F.lit("")))
     )
@@ -59,7 +76,7 @@ def index_labels(quality: DataFrame) -> DataFrame:
 def quality_by_sample(quality: DataFrame) -> DataFrame:
     """Per folder, lane, sample and index label: yield and mean quality over non-index reads."""
     clean = (
-        quality.dropDuplicates()
+        drop_repeats(quality, SAMPLE_KEYS)
         .filter(~F.col("ReadNumber").startswith("I") & F.col("index").isNotNull())
         .select("run_folder", "Lane", "SampleID", index_label("index", "index2").alias("label"),
                 "Yield", "MeanQualityScorePF", "PctQ30")
@@ -148,7 +165,9 @@ def top_unknown(unknown: DataFrame, n: int = 200) -> DataFrame:
     with ``row_number() <= n``; Catalyst limits each partition to ``n`` rows
     per folder before the shuffle of the window.
     """
-    clean = unknown.dropDuplicates().withColumn("index2", F.coalesce("index2", F.lit("")))
+    clean = drop_repeats(unknown, ["run_folder", "Lane", "index"]).withColumn(
+        "index2", F.coalesce("index2", F.lit(""))
+    )
     combined = clean.groupBy("run_folder", "Lane", "index", "index2").agg(
         sum0("NumReads").alias("Reads"),
         F.avg("PctOfUnknownBarcodes").alias("Pct_of_unknown"),
@@ -200,7 +219,9 @@ def chart_undetermined_index(top: DataFrame) -> DataFrame:
 
 def index_hopping(hopping: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Hopped index pairs above ``threshold`` percent of hopped reads, combined per folder, lane, sample, pair."""
-    clean = hopping.dropDuplicates().withColumn("SampleID", F.coalesce("SampleID", F.lit("UNKNOWN")))
+    clean = drop_repeats(hopping, ["run_folder", "Lane", "index"]).withColumn(
+        "SampleID", F.coalesce("SampleID", F.lit("UNKNOWN"))
+    )
     clean = clean.na.drop(how="any").filter(F.col("PctOfHoppedReads") > F.lit(threshold))
     return clean.groupBy("run_folder", "Lane", "SampleID", "index", "index2").agg(
         sum0("NumReads").alias("Reads"),

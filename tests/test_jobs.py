@@ -164,3 +164,19 @@ def test_report_load_checks_required_columns(spark, tmp_path):
     demux = spark.createDataFrame([("/r", 1, "S")], "run_folder string, Lane int, SampleID string")
     with pytest.raises(ValueError, match="demultiplexing report lacks"):
         bronze.ingest_reports(spark, demux, demux, demux, demux, str(tmp_path / "b"))
+
+
+def test_ingest_stats_takes_late_folders_of_loaded_runs(spark, tmp_path):
+    stats = facility(spark)
+    out = str(tmp_path / "bronze")
+    first = stats.filter(F.col("file_path") != "/f/R1/b/Stats.json")
+    bronze.ingest_stats(spark, first, out)
+    assert spark.read.parquet(f"{out}/lanes").count() == 3
+    # The re-demultiplexed folder of run R1 arrives later.
+    bronze.ingest_stats(spark, stats, out)
+    lanes = spark.read.parquet(f"{out}/lanes")
+    assert rows_of(lanes, ["RunId", "file_path", "Lane"]) == [
+        ("R1", "/f/R1/a/Stats.json", 1), ("R1", "/f/R1/a/Stats.json", 2),
+        ("R1", "/f/R1/b/Stats.json", 2), ("R2", "/f/R2/a/Stats.json", 1),
+    ]
+    assert spark.read.parquet(f"{out}/_loaded").count() == 3

@@ -180,3 +180,25 @@ def test_ingest_stats_takes_late_folders_of_loaded_runs(spark, tmp_path):
         ("R1", "/f/R1/b/Stats.json", 2), ("R2", "/f/R2/a/Stats.json", 1),
     ]
     assert spark.read.parquet(f"{out}/_loaded").count() == 3
+
+
+def test_streaming_totals_from_landing_json(spark, tmp_path):
+    from laneqc.schemas import STATS_SCHEMA
+    from laneqc.streaming.lane_totals import stats_json_stream
+
+    landing, table, checkpoint = (tmp_path / n for n in ("landing", "table", "checkpoint"))
+    landing.mkdir()
+
+    def doc(run, lane_number, pf):
+        return {"RunId": run, "ConversionResults": [
+            {"LaneNumber": lane_number, "TotalClustersRaw": 2 * pf, "TotalClustersPF": pf, "Yield": 10 * pf}]}
+
+    (landing / "a.json").write_text(json.dumps(doc("R1", 1, 5), indent=2))
+    q = start_lane_totals(stats_json_stream(spark, str(landing), STATS_SCHEMA), str(table), str(checkpoint))
+    q.awaitTermination()
+    (landing / "b.json").write_text(json.dumps(doc("R1", 1, 7), indent=2))
+    (landing / "c.json").write_text(json.dumps(doc("R2", 3, 1), indent=2))
+    q = start_lane_totals(stats_json_stream(spark, str(landing), STATS_SCHEMA), str(table), str(checkpoint))
+    q.awaitTermination()
+    got = rows_of(read_current(spark, str(table)), ["RunId", "Lane", "Total_cluster_raw", "Total_cluster_pf", "Total_yield"])
+    assert got == [("R1", 1, 24, 12, 120), ("R2", 3, 2, 1, 10)]

@@ -43,9 +43,10 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        # A struct compares like DuckDB's struct: (field, value) pairs by field name.
+        return norm(v.asDict())
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
@@ -63,7 +64,7 @@ def duck_rows(data_dir: str, sql: str, columns: list[str]):
 
 
 def spark_rows(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
+    return [tuple(norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def diff(df, data_dir: str, sql: str) -> str | None:

@@ -44,11 +44,17 @@ def _fail_on_missing(missing: DataFrame, what: str, column: str) -> None:
         raise MissingInputError(f"{what}: {sample}")
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _write(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet; with ``cluster_by``, rows of one run sit together in few files.
+
+    Range partitioning and sorting on the run keys give files of a useful
+    size whose min/max statistics let readers skip other runs, instead of
+    one directory of tiny files per run, which grows with the number of
+    runs.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def select_by_manifests(manifests: DataFrame, table: DataFrame, path_column: str) -> DataFrame:
@@ -118,8 +124,8 @@ def stats_run_documents(
 ) -> DataFrame:
     """One JSON document per run with nine payloads; runs that already have a document are skipped.
 
-    Documents land in ``out_dir`` partitioned by ``run_name``; an existing
-    document is never rewritten.  Returns (run_name, samplesheet_tag, document).
+    Documents are appended to ``out_dir`` clustered by ``run_name``; an
+    existing document is never rewritten.  Returns (run_name, samplesheet_tag, document).
     """
     f = StatsFrames(stats_table, sheets_table)
     joined = f.joined.na.fill(0).na.fill("0")
@@ -161,7 +167,8 @@ def stats_run_documents(
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         new_docs = docs
-    new_docs.write.mode("append").partitionBy("run_name").parquet(out_dir)
+    # Appended files clustered by run; a run that has a document is never written again.
+    new_docs.repartitionByRange("run_name").sortWithinPartitions("run_name").write.mode("append").parquet(out_dir)
     return spark.read.parquet(out_dir).select("run_name", "samplesheet_tag", "document")
 
 

@@ -47,7 +47,7 @@ def _section_rows_v2(df: DataFrame) -> DataFrame:
     opener = " OR ".join(f"startswith(L[m], '{o}')" for o in _DATA_OPENERS)
     result = (
         "named_struct("
-        "'first_header', element_at(transform(filter(I, r -> r.h), r -> split(L[r.p], ',', -1)), 1), "
+        "'first_header', try_element_at(transform(filter(I, r -> r.h), r -> split(L[r.p], ',', -1)), 1), "
         "'data_rows', " + let(
             "map_from_entries(transform(filter(I, r -> r.h), r -> struct(r.s, split(L[r.p], ',', -1))))",
             "H",

@@ -117,3 +117,12 @@ def test_manifest_lines_and_check(spark):
         ("/m/x_stats.txt", 3, "/b/Stats.json", True),
         ("/m/x_stats.txt", 4, "/missing/Stats.json", False),
     ]
+
+
+def test_sheet_without_data_section(spark):
+    sheet = spark.createDataFrame(
+        [("/s/none.csv", "/s", "[Header]\nDate,1/1/2024\n")], "sheet_path string, run_folder string, content string"
+    )
+    assert parse_sheets_v2(sheet).count() == 0
+    r = header_check(sheet).collect()[0]
+    assert (r.has_data, r.has_lane) == (False, False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneqc.functions.numbers import percent, ratio, sum0
@@ -214,3 +214,31 @@ def distinct_unknown_approx(unknown: DataFrame, rsd: float = 0.01) -> DataFrame:
     return unknown.groupBy("RunId").agg(
         F.approx_count_distinct("Barcode", rsd).cast("bigint").alias("N_barcodes")
     )
+
+
+def pooling_balance(summary: DataFrame, control: str, low_fraction: float = 0.1) -> DataFrame:
+    """Per run and lane: how evenly the pooled samples were sequenced.
+
+    Over sample summary rows except the spike-in ``control``: sample count,
+    smallest, median (exact, interpolated) and largest reads, the
+    coefficient of variation of reads (population standard deviation over
+    mean) and how many samples got less than ``low_fraction`` of the lane
+    median.  The median is a window over the lane's samples, so the count
+    that follows reuses the same partitioning; a lane's sample list is
+    bounded by the indexes one lane can tell apart.
+    """
+    rows = summary.filter(F.col("Sample_ID") != F.lit(control)).select("RunId", "Lane", "PF_clusters")
+    lane = Window.partitionBy("RunId", "Lane")
+    with_median = rows.withColumn("median", F.median("PF_clusters").over(lane))
+    per_lane = with_median.groupBy("RunId", "Lane").agg(
+        F.count(F.lit(1)).alias("N_samples"),
+        F.min("PF_clusters").alias("Min_reads"),
+        F.max("median").alias("Median_reads"),
+        F.max("PF_clusters").alias("Max_reads"),
+        F.try_divide(F.stddev_pop("PF_clusters"), F.avg("PF_clusters")).alias("Cv_reads"),
+        F.sum(F.when(F.col("PF_clusters") < F.lit(low_fraction) * F.col("median"), 1).otherwise(0)).alias("N_low"),
+    )
+    return per_lane.select(
+        "RunId", "Lane", "N_samples", "Min_reads", F.col("Median_reads").cast("double"), "Max_reads", "Cv_reads",
+        F.col("N_low").cast("bigint"),
+    )

@@ -488,6 +488,11 @@ def control_spike_trend(spark: SparkSession, root: str) -> DataFrame:
     return older.unionByName(newer)
 
 
+def pooling_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and lane: spread of reads over the pooled samples (control left out)."""
+    return fac.pooling_balance(_stats(spark, root).summary, CONTROL_SAMPLE)
+
+
 def instrument_monthly_qc(spark: SparkSession, root: str) -> DataFrame:
     """Per instrument and month: runs, PF clusters and Q30 share of older runs."""
     f = _stats(spark, root)

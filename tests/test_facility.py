@@ -61,3 +61,17 @@ def test_recurrence_and_history(spark):
     )
     got = sorted(tuple(r) for r in fac.sample_history(hist).collect())
     assert got == [("CTRL", 2, 3, 35), ("S1", 1, 1, 7)]
+
+
+def test_pooling_balance_by_hand(spark):
+    summary = spark.createDataFrame(
+        [("R", 1, "A", 100), ("R", 1, "B", 300), ("R", 1, "C", 5), ("R", 1, "CTRL", 10**6), ("R", 2, "D", 0)],
+        "RunId string, Lane int, Sample_ID string, PF_clusters bigint",
+    )
+    got = {r.Lane: r for r in fac.pooling_balance(summary, "CTRL").collect()}
+    one = got[1]
+    assert (one.N_samples, one.Min_reads, one.Median_reads, one.Max_reads, one.N_low) == (3, 5, 100.0, 300, 1)
+    mean = 405 / 3
+    sd = (sum((x - mean) ** 2 for x in (100, 300, 5)) / 3) ** 0.5
+    assert abs(one.Cv_reads - sd / mean) < 1e-12
+    assert got[2].Cv_reads is None and got[2].N_low == 0

@@ -435,7 +435,8 @@ def bclconvert_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- facility-wide ----
 
-def lane_run_sheet_samples(f: StatsFrames) -> DataFrame:
+def _run_sheet_samples(f: StatsFrames) -> DataFrame:
+    """(RunId, Sample_ID) of every sheet row with an id, for the runs whose files share the sheet's folder."""
     rows = f.sheet_rows.filter(F.col("Sample_ID").isNotNull() & (F.col("Sample_ID") != ""))
     folders = f.run_folders.select("RunId", "run_folder").distinct()
     return rows.select("run_folder", "Sample_ID").join(folders, "run_folder").select("RunId", "Sample_ID")
@@ -445,7 +446,7 @@ def sheet_stats_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per run, samples only in the statistics or only in the sheets."""
     f = _stats(spark, root, True)
     stats_side = st.extract_samples(f.stats).filter(F.col("Sample_ID").isNotNull())
-    return fac.sheet_stats_reconciliation(stats_side, lane_run_sheet_samples(f))
+    return fac.sheet_stats_reconciliation(stats_side, _run_sheet_samples(f))
 
 
 def index_orientation_check(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from laneqc.functions.numbers import fixed2, parse_thousands, percent, thousands, thousands2
 from laneqc.functions.sequence import (

@@ -63,7 +63,11 @@ def extract_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def read_metrics_sum(spark: SparkSession, root: str) -> DataFrame:
     """Per run, lane and sample: read-level yield, Q30 yield, quality sum and trimmed bases."""
-    return st.read_metrics_sum(Catalog(spark, root).stats_files())
+    stats = Catalog(spark, root).stats_files([
+        "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.SampleId",
+        "ConversionResults.DemuxResults.ReadMetrics",
+    ])
+    return st.read_metrics_sum(stats)
 
 
 def sample_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -445,8 +449,11 @@ def _run_sheet_samples(f: StatsFrames) -> DataFrame:
 def sheet_stats_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per run, samples only in the statistics or only in the sheets."""
     f = _stats(spark, root, True)
-    stats_side = st.extract_samples(f.stats).filter(F.col("Sample_ID").isNotNull())
-    return fac.sheet_stats_reconciliation(stats_side, _run_sheet_samples(f))
+    ids = Catalog(spark, root).stats_files([
+        "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.SampleId",
+    ])
+    stats_side = st.sample_elements(ids).select("RunId", F.col("d.SampleId").alias("Sample_ID"))
+    return fac.sheet_stats_reconciliation(stats_side.filter(F.col("Sample_ID").isNotNull()), _run_sheet_samples(f))
 
 
 def index_orientation_check(spark: SparkSession, root: str) -> DataFrame:
@@ -503,7 +510,10 @@ def instrument_monthly_qc(spark: SparkSession, root: str) -> DataFrame:
 def run_qc_overview(spark: SparkSession, root: str) -> DataFrame:
     """One row per output folder of either generation: lanes, samples, PF reads, undetermined share."""
     cat = Catalog(spark, root)
-    older = fac.run_overview_stats(cat.stats_files())
+    older = fac.run_overview_stats(cat.stats_files([
+        "run_folder", "ConversionResults.LaneNumber", "ConversionResults.TotalClustersPF",
+        "ConversionResults.Undetermined.NumberReads", "ConversionResults.DemuxResults.SampleId",
+    ]))
     newer = fac.run_overview_bcl(_reports(spark, root).demux_combined)
     return fac.with_undetermined_share(older.unionByName(newer))
 

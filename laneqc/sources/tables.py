@@ -50,8 +50,16 @@ class Catalog:
             raise KeyError(f"unknown table {name!r}")
         return self.spark.read.parquet(self.path(name))
 
-    def stats_files(self) -> DataFrame:
-        return self.table("stats_files")
+    def stats_files(self, fields: list[str] | None = None) -> DataFrame:
+        """Statistics documents; with ``fields``, only those (dotted) nested fields are read.
+
+        Spark prunes nested fields through a plain field access but not
+        through ``explode``, so a query that flattens samples names the
+        sample fields it uses and the Parquet scan clips the rest.
+        """
+        if fields is None:
+            return self.table("stats_files")
+        return self.spark.read.schema(prune_schema(STATS_TABLE_SCHEMA, fields)).parquet(self.path("stats_files"))
 
     def sample_sheets(self) -> DataFrame:
         return self.table("sample_sheets")
@@ -75,6 +83,46 @@ class Catalog:
         return self.table("manifests")
 
 
+def prune_schema(schema, fields: list[str]):
+    """``schema`` cut down to the dotted field paths in ``fields`` (a path keeps everything below it).
+
+    Arrays and maps are looked through: ``ConversionResults.DemuxResults.SampleId``
+    keeps only the sample id inside the nested arrays.
+    """
+    from pyspark.sql import types as T
+
+    def cut(dtype, paths):
+        if any(not p for p in paths):
+            return dtype
+        if isinstance(dtype, T.ArrayType):
+            return T.ArrayType(cut(dtype.elementType, paths), dtype.containsNull)
+        if isinstance(dtype, T.StructType):
+            kept = []
+            for f in dtype.fields:
+                below = [p[len(f.name) + 1:] if p != f.name else "" for p in paths if p == f.name or p.startswith(f.name + ".")]
+                if below:
+                    kept.append(T.StructField(f.name, cut(f.dataType, below), f.nullable))
+            return T.StructType(kept)
+        raise ValueError(f"cannot select {paths} inside {dtype.simpleString()}")
+
+    missing = [p for p in fields if not _has_path(schema, p.split("."))]
+    if missing:
+        raise KeyError(f"unknown fields {missing}")
+    return cut(schema, list(fields))
+
+
+def _has_path(dtype, parts) -> bool:
+    from pyspark.sql import types as T
+
+    while isinstance(dtype, T.ArrayType):
+        dtype = dtype.elementType
+    if not parts:
+        return True
+    if not isinstance(dtype, T.StructType) or parts[0] not in dtype.fieldNames():
+        return False
+    return _has_path(dtype[parts[0]].dataType, parts[1:])
+
+
 def _same_type(expected, actual) -> bool:
     from pyspark.sql import types as T
 

@@ -109,3 +109,19 @@ def test_flowcell_and_size_bucket(spark):
     summary = st.sample_summary(st.extract_samples(stats, with_positions=True), lanes)
     r = st.size_bucket(summary).collect()[0]
     assert (r.Max_samples, r.Size) == (2, 400)
+
+
+def test_prune_schema_keeps_named_paths():
+    import pytest
+
+    from laneqc.schemas import STATS_TABLE_SCHEMA
+    from laneqc.sources.tables import prune_schema
+
+    cut = prune_schema(STATS_TABLE_SCHEMA, ["RunId", "ConversionResults.DemuxResults.SampleId"])
+    assert cut.simpleString() == "struct<RunId:string,ConversionResults:array<struct<DemuxResults:array<struct<SampleId:string>>>>>"
+    whole = prune_schema(STATS_TABLE_SCHEMA, ["ConversionResults.Undetermined"])
+    assert whole["ConversionResults"].dataType.elementType["Undetermined"].dataType.fieldNames() == [
+        "NumberReads", "Yield", "ReadMetrics",
+    ]
+    with pytest.raises(KeyError):
+        prune_schema(STATS_TABLE_SCHEMA, ["ConversionResults.NoSuchField"])

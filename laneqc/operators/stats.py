@@ -117,6 +117,18 @@ def extract_samples(stats: DataFrame, with_positions: bool = False) -> DataFrame
     return sample_elements(stats).select(*cols)
 
 
+def sample_yields(stats: DataFrame) -> DataFrame:
+    """Per sample element: RunId, Lane, Sample_ID, Yield and the Q30 yield summed over its reads.
+
+    Uses only the sample id, yield and read metrics of each sample, so it
+    runs on a narrow read of the statistics table.
+    """
+    return sample_elements(stats).select(
+        "RunId", "Lane", F.col("d.SampleId").alias("Sample_ID"), F.col("d.Yield").alias("Yield"),
+        _read_sum("YieldQ30").alias("Yield_q30"),
+    )
+
+
 def read_metrics_sum(stats: DataFrame) -> DataFrame:
     """Per run, lane and sample: read-level yield, Q30 yield, quality sum and trimmed bases."""
     per_element = sample_elements(stats).select(

@@ -122,7 +122,10 @@ def lane_undetermined(spark: SparkSession, root: str) -> DataFrame:
 
 def lane_read_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per run, lane and read number: yield, Q30 share and mean quality over all samples."""
-    return st.lane_read_quality(Catalog(spark, root).stats_files())
+    stats = Catalog(spark, root).stats_files([
+        "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.ReadMetrics",
+    ])
+    return st.lane_read_quality(stats)
 
 
 def size_bucket(spark: SparkSession, root: str) -> DataFrame:
@@ -503,8 +506,13 @@ def pooling_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def instrument_monthly_qc(spark: SparkSession, root: str) -> DataFrame:
     """Per instrument and month: runs, PF clusters and Q30 share of older runs."""
-    f = _stats(spark, root)
-    return fac.instrument_monthly_qc(f.lane_summary, st.extract_samples(f.stats))
+    cat = Catalog(spark, root)
+    lanes = st.lane_summary(st.extract_lanes(cat.stats_files()))
+    samples = st.sample_yields(cat.stats_files([
+        "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.SampleId",
+        "ConversionResults.DemuxResults.Yield", "ConversionResults.DemuxResults.ReadMetrics.YieldQ30",
+    ]))
+    return fac.instrument_monthly_qc(lanes, samples)
 
 
 def run_qc_overview(spark: SparkSession, root: str) -> DataFrame:

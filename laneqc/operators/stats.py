@@ -117,6 +117,17 @@ def extract_samples(stats: DataFrame, with_positions: bool = False) -> DataFrame
     return sample_elements(stats).select(*cols)
 
 
+def sample_indexes(stats: DataFrame) -> DataFrame:
+    """Per sample element: RunId, Lane, Sample_ID and the first index sequence (null without index).
+
+    Uses only the sample id and index sequences, so it runs on a narrow read.
+    """
+    return sample_elements(stats).select(
+        "RunId", "Lane", F.col("d.SampleId").alias("Sample_ID"),
+        F.get(F.col("d.IndexMetrics"), 0).getField("IndexSequence").alias("Index_seq"),
+    )
+
+
 def sample_yields(stats: DataFrame) -> DataFrame:
     """Per sample element: RunId, Lane, Sample_ID, Yield and the Q30 yield summed over its reads.
 

@@ -461,8 +461,12 @@ def sheet_stats_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def index_orientation_check(spark: SparkSession, root: str) -> DataFrame:
     """Unknown barcodes equal to a sample's index pair with one side reverse complemented."""
-    f = _stats(spark, root)
-    return fac.index_orientation_check(st.extract_samples(f.stats), f.unknown_sum)
+    cat = Catalog(spark, root)
+    samples = st.sample_indexes(cat.stats_files([
+        "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.SampleId",
+        "ConversionResults.DemuxResults.IndexMetrics.IndexSequence",
+    ]))
+    return fac.index_orientation_check(samples, st.unknown_sum(st.extract_unknown(cat.stats_files())))
 
 
 def unknown_barcode_recurrence(spark: SparkSession, root: str) -> DataFrame:

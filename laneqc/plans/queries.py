@@ -27,9 +27,21 @@ from laneqc.sources.text_reports import check_manifest_paths, manifest_lines
 CONTROL_SAMPLE = "CTRL_SPIKE"
 
 
+# Fields of the statistics documents that the lane, sample-summary and unknown-barcode frames use;
+# per-read numbers, trimmed bases, the undetermined block and read layouts are never read for them.
+SUMMARY_FIELDS = [
+    "file_path", "run_folder", "RunId", "UnknownBarcodes",
+    "ConversionResults.LaneNumber", "ConversionResults.TotalClustersRaw", "ConversionResults.TotalClustersPF",
+    "ConversionResults.Yield", "ConversionResults.DemuxResults.SampleId", "ConversionResults.DemuxResults.SampleName",
+    "ConversionResults.DemuxResults.IndexMetrics", "ConversionResults.DemuxResults.NumberReads",
+    "ConversionResults.DemuxResults.Yield", "ConversionResults.DemuxResults.ReadMetrics.YieldQ30",
+    "ConversionResults.DemuxResults.ReadMetrics.QualityScoreSum",
+]
+
+
 def _stats(spark: SparkSession, root: str, with_sheets: bool = False) -> StatsFrames:
     cat = Catalog(spark, root)
-    return StatsFrames(cat.stats_files(), cat.sample_sheets() if with_sheets else None)
+    return StatsFrames(cat.stats_files(SUMMARY_FIELDS), cat.sample_sheets() if with_sheets else None)
 
 
 def _reports(spark: SparkSession, root: str) -> ReportFrames:

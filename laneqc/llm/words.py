@@ -24,6 +24,9 @@ IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: Maps A-Z to a-z and every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: White space and the ASCII punctuation that may stand around a word.
+IS_BREAK = IS_SPACE.copy()
+IS_BREAK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,11 +112,11 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         row = end
 
 
-def split_words(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of every text of a column, slice by slice."""
+def split_words(column: pa.Array, slice_bytes: int = SLICE_BYTES, breaks: np.ndarray = IS_SPACE) -> Iterator[Words]:
+    """The words of every text of a column, slice by slice; ``breaks`` says which bytes part words."""
     for row, data, offsets in text_slices(column, slice_bytes):
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~IS_SPACE[data]
+        inside[1:-1] = ~breaks[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))

@@ -30,16 +30,18 @@ from laneqc.session import shared_dir
 #: How the vocabulary parts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
-SLICE = 8 << 20
+SLICE = 2 << 20
 SALTS = 256
 
 
 @lru_cache(maxsize=1)
-def encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file: lines of a token in base 64 and its id."""
+def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file (lines of a token in base 64 and its id), and the bytes of each token."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = [len(token) for token in ranks]
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
 def _parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,11 +66,21 @@ def tokenize(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarr
     cuts = _parts(data, offsets)
     first, last = cuts[:-1], cuts[1:]
     _, example, part = np.unique(span_hashes(BYTE_VALUES[data], first, last), return_index=True, return_inverse=True)
-    encode, raw = encoding(path).encode_ordinary, data.tobytes()
-    found = [encode(raw[a:b].decode()) for a, b in zip(first[example].tolist(), last[example].tolist(), strict=True)]
-    size = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, size.sum())
-    begin = np.append(0, np.cumsum(size))[:-1]
+    tokenizer, sizes = encoding(path)
+    # Parts that begin at a cut can follow each other in one text; those that begin a document cannot.
+    alone = np.isin(first[example], offsets)
+    order = np.argsort(alone, kind="stable")
+    rest = int(len(order) - alone.sum())
+    raw = [data[a:b].tobytes() for a, b in zip(first[example[order]].tolist(), last[example[order]].tolist(), strict=True)]
+    flat = np.array(tokenizer.encode_ordinary(b"".join(raw[:rest]).decode()), np.uint32)
+    ends = np.append(0, np.cumsum([len(x) for x in raw[:rest]], dtype=np.int64))
+    size = np.diff(np.searchsorted(np.append(0, np.cumsum(sizes[flat])), ends))
+    single = [tokenizer.encode_ordinary(x.decode()) for x in raw[rest:]]
+    flat = np.concatenate([flat, *(np.array(x, np.uint32) for x in single)])
+    size = np.append(size, [len(x) for x in single]).astype(np.int64)
+    begin = np.empty(len(order), np.int64)
+    begin[order] = np.append(0, np.cumsum(size))[:-1]
+    size[order] = size.copy()
     n = size[part]
     ends = np.append(0, np.cumsum(n))
     text = np.searchsorted(offsets, first, "right") - 1

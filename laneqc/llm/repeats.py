@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from laneqc.llm.words import Words, span_hashes, split_words
 
-SLICE = 4 << 20
+SLICE = 2 << 20
 NO_ID = (1 << 63) - 1
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +40,17 @@ BASE = 0x9E3779B97F4A7C15 | 3
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, BASE, np.uint64), np.full(size, INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
-    return _powers(max(1 << 21, 1 << max(n - 1, 1).bit_length()))
+def powers(n: int) -> list[np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse modulo 2**64."""
+    if n > len(_powers[0]):
+        for i, factor in enumerate((BASE, INVERSE)):
+            table = np.full((n // (1 << 18) + 1) << 18, factor, np.uint64)
+            table[0] = 1
+            _powers[i] = np.cumprod(table, out=table)
+    return _powers
 
 
 def span_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

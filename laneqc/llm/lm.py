@@ -3,7 +3,7 @@
 The probability of a word is that of its class, given the words before, times
 that of the word within its class.  Classes gather words with the same ending.
 The first factor is a softmax over weights of hashed features: the previous
-word, those two and three places back, and the previous pair.  The second
+word, the one before it, and the two as a pair.  The second
 comes from counts over all training texts, with a share held back for words
 that were never seen.  Workers update the weights by gradient steps on their
 own texts and Spark averages what they learned, round by round.
@@ -54,19 +54,19 @@ def features(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each token the places of its features; words before the text count as 0."""
     since = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
     back = []
-    for gap in (1, 2, 3):
+    for gap in (1, 2):
         word = np.zeros(len(ids), np.uint64)
         word[gap:] = ids[:-gap]
         word[since < gap] = 0
         back.append(word)
     hashed = [mix(word + np.uint64(gap)) for gap, word in enumerate(back, 1)]
     hashed.append(mix(hashed[0] * np.uint64(3) + hashed[1]))
-    return np.stack([(h % np.uint64(PLACES)).astype(np.int64) for h in hashed] + [np.full(len(ids), PLACES)], axis=1)
+    return np.stack([(h % np.uint64(PLACES)).astype(np.int64) for h in hashed], axis=1)
 
 
 def class_logs(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The natural logarithm of every class's probability at each token."""
-    scores = weights[places[:, 0]]
+    """The natural logarithm of every class's probability at each token; the last row of weights counts always."""
+    scores = weights[places[:, 0]] + weights[PLACES]
     for i in range(1, places.shape[1]):
         scores += weights[places[:, i]]
     scores -= scores.max(axis=1, keepdims=True)
@@ -79,7 +79,8 @@ def _learn(weights: np.ndarray, squares: np.ndarray, places: np.ndarray, classes
     step[np.arange(len(classes)), classes] -= 1
     order = np.argsort(places.ravel(), kind="stable")
     found, begin = np.unique(places.ravel()[order], return_index=True)
-    total = np.add.reduceat(step[order // places.shape[1]], begin, axis=0)
+    total = np.concatenate([np.add.reduceat(step[order // places.shape[1]], begin, axis=0), step.sum(axis=0, keepdims=True)])
+    found = np.append(found, PLACES)
     squares[found] += (total * total).mean(axis=1)
     weights[found] -= rate * total / np.sqrt(squares[found] + 1e-6)[:, None]
 
@@ -98,6 +99,7 @@ def train_classes(texts: DataFrame) -> np.ndarray:
                     ids, bounds = tokens(words)
                     places, classes = features(ids, bounds), (ids % np.uint64(CLASSES)).astype(np.int64)
                     seen += np.bincount(places.ravel(), minlength=PLACES + 1)
+                    seen[PLACES] += len(ids)
                     for i in range(0, len(ids), BATCH):
                         _learn(own, squares, places[i : i + BATCH], classes[i : i + BATCH])
             at = np.flatnonzero(seen)

@@ -19,7 +19,7 @@ from laneqc.operators import stats as st
 from laneqc.functions.sequence import dual_barcode, reverse_complement
 from laneqc.plans import bronze, reports
 from laneqc.plans.frames import ReportFrames, StatsFrames
-from laneqc.session import new_output_dir
+from laneqc.session import job_dir, new_output_dir
 from laneqc.sources.samplesheet import header_check, parse_sheets_v1, parse_sheets_v2, sheet_columns
 from laneqc.sources.tables import Catalog
 from laneqc.sources.text_reports import check_manifest_paths, manifest_lines
@@ -186,14 +186,25 @@ def export_lane_table_db(spark: SparkSession, root: str) -> DataFrame:
     return proj.export_lane_table_db(proj.export_lane_table(_stats(spark, root, True).joined))
 
 
-def stats_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy report job over the facility manifests: writes all report tables, returns the sample table."""
+def stats_report_tables(
+    spark: SparkSession, root: str, stats_manifest: str | None = None, sheet_manifest: str | None = None
+) -> DataFrame:
+    """Legacy report job over one pair of manifests: writes all report tables, returns the sample table.
+
+    The manifests are named by their paths; by default the first of each kind is taken.
+    """
     cat = Catalog(spark, root)
     manifests = cat.manifests()
+
+    def chosen(path: str | None, ending: str) -> DataFrame:
+        of_kind = manifests.filter(F.col("manifest_path").endswith(ending))
+        path = path or of_kind.agg(F.min("manifest_path")).first()[0]
+        return of_kind.filter(F.col("manifest_path") == path)
+
     return reports.stats_report(
         spark,
-        manifests.filter(F.col("manifest_path").endswith("_stats.txt")),
-        manifests.filter(F.col("manifest_path").endswith("_sheets.txt")),
+        chosen(stats_manifest, "_stats.txt"),
+        chosen(sheet_manifest, "_sheets.txt"),
         cat.stats_files(),
         cat.sample_sheets(),
         new_output_dir(spark, "stats_report"),
@@ -204,13 +215,13 @@ def stats_run_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per run with the nine report payloads."""
     cat = Catalog(spark, root)
     return reports.stats_run_documents(
-        spark, cat.stats_files(), cat.sample_sheets(), new_output_dir(spark, "run_documents")
+        spark, cat.stats_files(), cat.sample_sheets(), job_dir(spark, "run_documents", root)
     )
 
 
 def ingest_stats_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Facility load of statistics files into lane, sample and unknown tables; per-file counts."""
-    return bronze.ingest_stats(spark, Catalog(spark, root).stats_files(), new_output_dir(spark, "stats_bronze"))
+    return bronze.ingest_stats(spark, Catalog(spark, root).stats_files(), job_dir(spark, "stats_bronze", root))
 
 
 def ingest_bcl_reports_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +229,7 @@ def ingest_bcl_reports_bronze(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return bronze.ingest_reports(
         spark, cat.demux_stats(), cat.quality_metrics(), cat.top_unknown_barcodes(),
-        cat.index_hopping_counts(), new_output_dir(spark, "report_bronze"),
+        cat.index_hopping_counts(), job_dir(spark, "report_bronze", root),
     )
 
 
@@ -227,7 +238,7 @@ def lane_totals_latest(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     stats = cat.stats_files()
     updates = bronze.latest_lane_totals(st.extract_lanes(stats), stats)
-    return bronze.merge_latest(spark, updates, new_output_dir(spark, "lane_totals_latest"))
+    return bronze.merge_latest(spark, updates, job_dir(spark, "lane_totals_latest", root))
 
 
 def incremental_run_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -236,8 +247,9 @@ def incremental_run_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     cat = Catalog(spark, root)
     schema = cat.stats_files().schema
-    out = new_output_dir(spark, "incremental_lane_totals")
-    stream = stats_stream(spark, cat.root, schema, file_pattern="stats_files.parquet")
+    out = job_dir(spark, "incremental_lane_totals", root)
+    # As a pattern the path may name one file or a folder of part files.
+    stream = stats_stream(spark, f"{cat.root}/{{stats_files.parquet}}", schema)
     query = start_lane_totals(stream, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     current = read_current(spark, f"{out}/table")

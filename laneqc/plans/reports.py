@@ -122,7 +122,7 @@ def stats_run_documents(
     samplesheet_tag: str = "samplesheet",
     barcode_limit: int = 20,
 ) -> DataFrame:
-    """One JSON document per run with nine payloads; runs that already have a document are skipped.
+    """One JSON document per run with nine payloads; runs that already have one under the same tag are skipped.
 
     Documents are appended to ``out_dir`` clustered by ``run_name``; an
     existing document is never rewritten.  Returns (run_name, samplesheet_tag, document).
@@ -161,13 +161,13 @@ def stats_run_documents(
         ).alias("document"),
     )
     try:
-        existing = spark.read.parquet(out_dir).select("run_name").distinct()
-        new_docs = docs.join(existing, "run_name", "left_anti")
+        existing = spark.read.parquet(out_dir).select("run_name", "samplesheet_tag").distinct()
+        new_docs = docs.join(existing, ["run_name", "samplesheet_tag"], "left_anti")
     except Exception as exc:  # no documents written yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         new_docs = docs
-    # Appended files clustered by run; a run that has a document is never written again.
+    # Appended files clustered by run; a document is never written again.
     new_docs.repartitionByRange("run_name").sortWithinPartitions("run_name").write.mode("append").parquet(out_dir)
     return spark.read.parquet(out_dir).select("run_name", "samplesheet_tag", "document")
 

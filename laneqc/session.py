@@ -7,6 +7,7 @@ makes its own folder for a local-mode session that names none.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -59,3 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/laneqc/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps its tables and progress for the facility below ``root``.
+
+    It is the same for every run, so a later run continues where an earlier one stopped.
+    """
+    return f"{shared_dir(spark)}/laneqc/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

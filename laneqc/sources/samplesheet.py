@@ -48,6 +48,7 @@ def _section_rows_v2(df: DataFrame) -> DataFrame:
     result = (
         "named_struct("
         "'first_header', try_element_at(transform(filter(I, r -> r.h), r -> split(L[r.p], ',', -1)), 1), "
+        "'has_section', size(O) > 0, "
         "'data_rows', " + let(
             "map_from_entries(transform(filter(I, r -> r.h), r -> struct(r.s, split(L[r.p], ',', -1))))",
             "H",
@@ -81,6 +82,7 @@ def _section_rows_v2(df: DataFrame) -> DataFrame:
     return parsed.select(
         *[c for c in df.columns if c != "content"],
         F.col("parsed.first_header").alias("first_header"),
+        F.col("parsed.has_section").alias("has_section"),
         F.col("parsed.data_rows").alias("data_rows"),
     )
 
@@ -157,7 +159,7 @@ def sheet_columns(parsed: DataFrame) -> DataFrame:
 def header_check(sheets: DataFrame) -> DataFrame:
     """Validate each sheet's first data-section header without failing the facility run.
 
-    One row per sheet: ``has_data`` (a data section exists), ``missing`` (the
+    One row per sheet: ``has_data`` (a data section exists, if only its opening line), ``missing`` (the
     required columns absent, in the fixed order), ``has_lane``, ``has_index2``.
     Header names are trimmed and compared case-sensitively.
     """
@@ -166,7 +168,7 @@ def header_check(sheets: DataFrame) -> DataFrame:
     names = f"transform(coalesce(first_header, cast(array() AS array<string>)), h -> trim(BOTH {_WS} FROM h))"
     return staged.select(
         "sheet_path",
-        F.expr("first_header IS NOT NULL").alias("has_data"),
+        F.col("has_section").alias("has_data"),
         F.expr(f"filter(array({required}), c -> NOT array_contains({names}, c))").alias("missing"),
         F.expr(f"array_contains({names}, 'Lane')").alias("has_lane"),
         F.expr(f"array_contains({names}, 'index2')").alias("has_index2"),

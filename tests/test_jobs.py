@@ -202,3 +202,63 @@ def test_streaming_totals_from_landing_json(spark, tmp_path):
     q.awaitTermination()
     got = rows_of(read_current(spark, str(table)), ["RunId", "Lane", "Total_cluster_raw", "Total_cluster_pf", "Total_yield"])
     assert got == [("R1", 1, 24, 12, 120), ("R2", 3, 2, 1, 10)]
+
+
+def reports_of(spark, hopping_rows):
+    from laneqc.schemas import DEMUX_STATS_COLUMNS, INDEX_HOPPING_COLUMNS, QUALITY_METRICS_COLUMNS, TOP_UNKNOWN_COLUMNS
+
+    def frame(spec, rows):
+        names = [name for _, name, _ in spec]
+        schema = ", ".join(f"{name} {dtype.simpleString()}" for _, name, dtype in spec) + ", run_folder string"
+        return spark.createDataFrame([(*[row.get(n) for n in names], row["run_folder"]) for row in rows], schema)
+
+    one = [{"run_folder": "/f/a", "Lane": 1, "SampleID": "S"}] * 2 + [{"run_folder": "/f/b", "Lane": 2, "SampleID": "T"}]
+    specs = (DEMUX_STATS_COLUMNS, QUALITY_METRICS_COLUMNS, TOP_UNKNOWN_COLUMNS)
+    return [*(frame(spec, one) for spec in specs), frame(INDEX_HOPPING_COLUMNS, hopping_rows)]
+
+
+def test_report_rows_that_arrive_late_are_loaded(spark, tmp_path):
+    out, cols = str(tmp_path / "reports"), ["run_folder", "n_demux", "n_quality", "n_unknown", "n_hopping"]
+    first = bronze.ingest_reports(spark, *reports_of(spark, []), out)
+    assert rows_of(first, cols) == [("/f/a", 1, 1, 1, 0), ("/f/b", 1, 1, 1, 0)]
+    late = reports_of(spark, [{"run_folder": "/f/a", "Lane": 1, "index": "AC"}, {"run_folder": "/f/a", "Lane": 1, "index": "GT"}])
+    for _ in range(2):
+        again = bronze.ingest_reports(spark, *late, out)
+        assert rows_of(again, cols) == [("/f/a", 1, 1, 1, 2), ("/f/b", 1, 1, 1, 0)]
+        assert spark.read.parquet(f"{out}/index_hopping_counts").count() == 2
+        assert spark.read.parquet(f"{out}/demux_stats").count() == 2
+
+
+def test_a_second_sheet_tag_gets_its_own_documents(spark, tmp_path):
+    sheets = spark.createDataFrame([("/f/R1/a/S.csv", "/f/R1/a", T0, "[Data]\nSample_ID,Sample_Project\nA,P1\n")],
+                                   "sheet_path string, run_folder string, file_mtime timestamp, content string")
+    out = str(tmp_path / "docs")
+    for tag in ("first", "second", "second"):
+        docs = reports.stats_run_documents(spark, facility(spark), sheets, out, samplesheet_tag=tag)
+    assert rows_of(docs, ["run_name", "samplesheet_tag"]) == [
+        ("R1", "first"), ("R1", "second"), ("R2", "first"), ("R2", "second"),
+    ]
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_incremental_lane_totals_read_a_file_or_a_folder(spark, tmp_path, small_dir, parts):
+    from laneqc.plans import queries as q
+
+    root = tmp_path / f"facility{parts}"
+    if parts:
+        spark.read.parquet(f"{small_dir}/stats_files.parquet").repartition(parts).write.parquet(f"{root}/stats_files.parquet")
+    else:
+        root.mkdir()
+        (root / "stats_files.parquet").symlink_to(f"{small_dir}/stats_files.parquet")
+    cols = ["RunId", "Lane", "Total_cluster_raw", "Total_cluster_pf", "Total_yield"]
+    want = rows_of(q.lane_summary(spark, small_dir), cols)
+    assert want
+    for _ in range(2):  # the second run finds nothing new and returns the same table
+        assert rows_of(q.incremental_run_ingest(spark, str(root)), cols) == want
+
+
+def test_an_empty_data_section_counts_as_one(spark):
+    from laneqc.sources.samplesheet import header_check
+
+    sheets = spark.createDataFrame([("a", "[Header]\nx\n[Data]\n"), ("b", "[Header]\nx\n")], "sheet_path string, content string")
+    assert rows_of(header_check(sheets), ["sheet_path", "has_data"]) == [("a", True), ("b", False)]

@@ -27,6 +27,9 @@ BITS = 20
 TRAINING_TEXTS = 16_000
 #: Bytes of a word's beginning that stand for its inflected forms.
 STEMS = (4, 5)
+#: The sample is read so often.  The L1 term is as high: one step moves a coordinate by less than 1,
+#: so a feature of a single text never gets a weight.
+PASSES = 8
 #: Texts with this score or more count as toxic.
 THRESHOLD = 0.3
 SCORE = T.StructType().add("score", "double")
@@ -54,9 +57,9 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 class Ftrl:
     """State of the regression; coordinate 0 past the features is the intercept."""
 
-    rate: float = 0.2
+    rate: float = 1.0
     smooth: float = 1.0
-    l1: float = 2.0
+    l1: float = float(PASSES)
     l2: float = 1.0
 
     def __post_init__(self):
@@ -77,7 +80,7 @@ class Ftrl:
         self.n[at] = n + step * step
 
 
-def fit(labelled: DataFrame, passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def fit(labelled: DataFrame, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
     """Places and weights fitted to ``labelled(text, label)``, a sample of bounded size.
 
     Spark computes the features; one task then reads them in a fixed order, as

@@ -186,28 +186,11 @@ def export_lane_table_db(spark: SparkSession, root: str) -> DataFrame:
     return proj.export_lane_table_db(proj.export_lane_table(_stats(spark, root, True).joined))
 
 
-def stats_report_tables(
-    spark: SparkSession, root: str, stats_manifest: str | None = None, sheet_manifest: str | None = None
-) -> DataFrame:
-    """Legacy report job over one pair of manifests: writes all report tables, returns the sample table.
-
-    The manifests are named by their paths; by default the first of each kind is taken.
-    """
+def stats_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy report job for every pair of manifests: writes all report tables, returns the sample tables by batch."""
     cat = Catalog(spark, root)
-    manifests = cat.manifests()
-
-    def chosen(path: str | None, ending: str) -> DataFrame:
-        of_kind = manifests.filter(F.col("manifest_path").endswith(ending))
-        path = path or of_kind.agg(F.min("manifest_path")).first()[0]
-        return of_kind.filter(F.col("manifest_path") == path)
-
-    return reports.stats_report(
-        spark,
-        chosen(stats_manifest, "_stats.txt"),
-        chosen(sheet_manifest, "_sheets.txt"),
-        cat.stats_files(),
-        cat.sample_sheets(),
-        new_output_dir(spark, "stats_report"),
+    return reports.stats_reports(
+        spark, cat.manifests(), cat.stats_files(), cat.sample_sheets(), new_output_dir(spark, "stats_report")
     )
 
 

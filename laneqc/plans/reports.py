@@ -87,25 +87,76 @@ def stats_report(
     sheets; only the listed files contribute, also to the lane totals.
 
     Writes below ``out_dir``: ``lane_summary``, ``project_count``,
-    ``project_undetermined``, ``undetermined_top``, ``flowcell_clusters``,
-    ``sample_distribution`` and ``sample_table`` (the returned rows).
+    ``project_undetermined``, ``undetermined_top``, ``undetermined_chart``,
+    ``flowcell_clusters``, ``sample_distribution``, ``lane_tables`` and ``sample_table`` (the returned rows).
     """
     stats = select_by_manifests(stats_manifests, stats_table, "file_path")
     sheets = select_by_manifests(sheet_manifests, sheets_table, "sheet_path")
+    return _write_stats_report(spark, stats, sheets, out_dir, barcode_limit, lambda df: df)
+
+
+def _write_stats_report(spark, stats, sheets, out_dir: str, barcode_limit: int, finish) -> DataFrame:
+    """Write all tables of the legacy report; ``finish`` gives each one its final columns."""
+    write = lambda df, name: _write(finish(df), f"{out_dir}/{name}")
     f = StatsFrames(stats, sheets)
-    _write(f.lane_summary, f"{out_dir}/lane_summary")
-    lanes = spark.read.parquet(f"{out_dir}/lane_summary")
-    summary = st.sample_summary(f.samples, lanes)
-    joined = proj.join_project(summary, f.projects)
-    _write(joined, f"{out_dir}/sample_table", ["RunId"])
-    joined = spark.read.parquet(f"{out_dir}/sample_table").select(*proj.JOINED_COLUMNS)
-    reads = proj.project_reads(joined)
-    _write(proj.project_count(joined), f"{out_dir}/project_count")
-    _write(proj.project_undetermined(reads, lanes), f"{out_dir}/project_undetermined")
-    _write(st.unknown_topn_rc(f.unknown_topn(barcode_limit)), f"{out_dir}/undetermined_top")
-    _write(st.flowcell_clusters(lanes), f"{out_dir}/flowcell_clusters")
-    _write(proj.sample_distribution(joined), f"{out_dir}/sample_distribution")
-    return joined
+    _write(f.lane_summary, f"{out_dir}/_lane_summary")
+    lanes = spark.read.parquet(f"{out_dir}/_lane_summary")
+    write(lanes, "lane_summary")
+    _write(proj.join_project(st.sample_summary(f.samples, lanes), f.projects), f"{out_dir}/_sample_table", ["RunId"])
+    joined = spark.read.parquet(f"{out_dir}/_sample_table").select(*proj.JOINED_COLUMNS)
+    _write(finish(joined), f"{out_dir}/sample_table", ["RunId"])
+    topn = f.unknown_topn(barcode_limit)
+    write(proj.project_count(joined), "project_count")
+    write(proj.project_undetermined(proj.project_reads(joined), lanes), "project_undetermined")
+    write(st.unknown_topn_rc(topn), "undetermined_top")
+    write(st.chart_unknown(topn), "undetermined_chart")
+    write(st.flowcell_clusters(lanes), "flowcell_clusters")
+    write(proj.sample_distribution(joined), "sample_distribution")
+    write(proj.export_lane_table(joined), "lane_tables")
+    return spark.read.parquet(f"{out_dir}/sample_table")
+
+
+def stats_reports(
+    spark: SparkSession, manifests: DataFrame, stats_table: DataFrame, sheets_table: DataFrame, out_dir: str,
+    barcode_limit: int = 20,
+) -> DataFrame:
+    """Run the legacy report for every pair of manifests at once; returns the sample tables with ``Batch``.
+
+    Manifests whose paths are equal up to ``_stats.txt`` and ``_sheets.txt``
+    are a pair, and what they have in common is the batch.  A batch with a
+    listed path that has no file, or without one of its manifests, gives no
+    rows; ``failed_batches`` below ``out_dir`` names it and its missing paths.
+    Files count only in the batches that list them.
+    """
+    ending = r"_(stats|sheets)\.txt$"
+    named = manifests.filter(F.col("manifest_path").rlike(ending))
+    batch, kind = F.regexp_replace("manifest_path", ending, ""), F.regexp_extract("manifest_path", ending, 1)
+    paths = stats_table.select(F.lit("stats").alias("kind"), F.col("file_path").alias("path")).unionByName(
+        sheets_table.select(F.lit("sheets").alias("kind"), F.col("sheet_path").alias("path"))
+    ).distinct().withColumn("found", F.lit(True))
+    listed = manifest_lines(named).select(batch.alias("Batch"), kind.alias("kind"), "path").distinct()
+    missing = listed.join(paths, ["kind", "path"], "left").filter("found IS NULL").groupBy("Batch").agg(
+        F.sort_array(F.collect_set("path")).alias("missing")
+    )
+    halves = named.groupBy(batch.alias("Batch")).agg(F.count_distinct(kind).alias("halves"))
+    state = halves.join(missing, "Batch", "left")
+    _write(state.filter("halves < 2 OR missing IS NOT NULL").select("Batch", "missing"), f"{out_dir}/failed_batches")
+    failed = spark.read.schema("Batch string, missing array<string>").parquet(f"{out_dir}/failed_batches")
+    listed = listed.join(failed, "Batch", "left_anti")
+
+    # With the batch in front of its runs, folders and files, the report keeps batches apart.
+    def of_batches(table: DataFrame, kind: str, path: str, keys: list[str]) -> DataFrame:
+        own = listed.filter(F.col("kind") == kind).select("Batch", F.col("path").alias(path))
+        marked = table.join(own, path)
+        return marked.select(*[F.concat("Batch", F.lit("\n"), c).alias(c) if c in keys else F.col(c) for c in table.columns])
+
+    def finish(df: DataFrame) -> DataFrame:
+        parts = F.split("RunId", "\n")
+        return df.select(parts[0].alias("Batch"), *[parts[1].alias(c) if c == "RunId" else F.col(c) for c in df.columns])
+
+    stats = of_batches(stats_table, "stats", "file_path", ["file_path", "run_folder", "RunId"])
+    sheets = of_batches(sheets_table, "sheets", "sheet_path", ["sheet_path", "run_folder"])
+    return _write_stats_report(spark, stats, sheets, out_dir, barcode_limit, finish)
 
 
 def _per_run(df: DataFrame, name: str, sort_cols: list[str], value_cols: list[str]) -> DataFrame:

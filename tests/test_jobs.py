@@ -262,3 +262,21 @@ def test_an_empty_data_section_counts_as_one(spark):
 
     sheets = spark.createDataFrame([("a", "[Header]\nx\n[Data]\n"), ("b", "[Header]\nx\n")], "sheet_path string, content string")
     assert rows_of(header_check(sheets), ["sheet_path", "has_data"]) == [("a", True), ("b", False)]
+
+
+def test_every_manifest_pair_is_a_report_of_its_own(spark, tmp_path):
+    stats = facility(spark)
+    sheets = spark.createDataFrame([("/f/R1/a/S.csv", "/f/R1/a", T0, "[Data]\nSample_ID,Sample_Project\nA,P1\nB,P2\n")],
+                                   "sheet_path string, run_folder string, file_mtime timestamp, content string")
+    a, b, sheet = "/f/R1/a/Stats.json", "/f/R1/b/Stats.json", "/f/R1/a/S.csv"
+    manifests = spark.createDataFrame([
+        ("/m/1_stats.txt", f"{a}\n"), ("/m/1_sheets.txt", sheet), ("/m/2_stats.txt", f" {a}\n\n{b}\n{b}"), ("/m/2_sheets.txt", sheet),
+        ("/m/3_stats.txt", f"{a}\n/f/none"), ("/m/3_sheets.txt", sheet), ("/m/4_stats.txt", a),
+    ], "manifest_path string, content string")
+    found = reports.stats_reports(spark, manifests, stats, sheets, str(tmp_path / "r"))
+    assert rows_of(found, ["Batch", "RunId", "Lane", "Sample_ID", "Sample_Project", "PF_clusters", "Pct_of_lane"]) == [
+        ("/m/1", "R1", 1, "A", "P1", 50, 62.5), ("/m/1", "R1", 2, "B", "P2", 40, 80.0),
+        ("/m/2", "R1", 1, "A", "P1", 50, 62.5), ("/m/2", "R1", 2, "B", "P2", 100, pytest.approx(100 * 100 / 115)),
+    ]
+    failed = spark.read.parquet(str(tmp_path / "r" / "failed_batches"))
+    assert sorted((r.Batch, r.missing) for r in failed.collect()) == [("/m/3", ["/f/none"]), ("/m/4", None)]

@@ -44,8 +44,8 @@ def _fail_on_missing(missing: DataFrame, what: str, column: str) -> None:
         raise MissingInputError(f"{what}: {sample}")
 
 
-def _write(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; with ``cluster_by``, rows of one run sit together in few files.
+def _write(df: DataFrame, path: str, cluster_by: list[str] | None = None, order: tuple = ()) -> None:
+    """Write ``df`` as Parquet; with ``cluster_by``, rows of one run sit together in few files, in the given order.
 
     Range partitioning and sorting on the run keys give files of a useful
     size whose min/max statistics let readers skip other runs, instead of
@@ -53,7 +53,7 @@ def _write(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> Non
     runs.
     """
     if cluster_by:
-        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by, *order)
     df.write.mode("errorifexists").parquet(path)
 
 
@@ -234,9 +234,11 @@ def bclconvert_report(
 
     Fails when a folder of the demultiplexing report has no sample sheet or
     no index summary.  Folders without index-hopping rows get an empty
-    hopping table.  Writes ``known_samples``, ``flowcell_reads``,
-    ``project_reads``, ``project_count``, ``undetermined_table``,
-    ``index_hopping``, ``hop_matrix`` and ``min_hamming`` below ``out_dir``.
+    hopping table.  Writes ``known_samples`` (by lane, project and falling reads),
+    ``flowcell_reads``, ``project_reads``, ``project_count``, ``low_reads``,
+    ``sample_distribution``, ``undetermined_table`` (by lane and falling reads),
+    ``undetermined_chart``, ``index_hopping``, ``hop_matrix``, ``hop_chart``
+    and ``min_hamming`` below ``out_dir``.
     """
     for df, spec, what in (
         (frames.demux, DEMUX_STATS_COLUMNS, "demultiplexing report"),
@@ -251,15 +253,20 @@ def bclconvert_report(
     no_summary = folders.join(frames.summaries.select("run_folder"), "run_folder", "left_anti")
     _fail_on_missing(no_summary, "folders without index summary", "run_folder")
 
-    _write(frames.merged, f"{out_dir}/known_samples", ["run_folder"])
+    _write(frames.merged, f"{out_dir}/known_samples", ["run_folder"], ("Lane", "Sample_Project", F.desc("Reads"), "SampleID"))
     merged = spark.read.parquet(f"{out_dir}/known_samples").select(*frames.merged.columns)
     _write(bcl.flowcell_reads(frames.blocks), f"{out_dir}/flowcell_reads")
     _write(bcl.bcl_project_reads(merged), f"{out_dir}/project_reads")
     _write(bcl.bcl_project_count(merged), f"{out_dir}/project_count")
     _write(bcl.flag_low_reads(merged, low_reads_cut), f"{out_dir}/low_reads")
-    _write(bcl.undetermined_table(frames.top_unknown()), f"{out_dir}/undetermined_table")
+    samples = proj.aligned_distribution(bcl.known_only(merged), ["run_folder", "Lane"], "SampleID", "Reads")
+    _write(samples, f"{out_dir}/sample_distribution")
+    _write(bcl.undetermined_table(frames.top_unknown()), f"{out_dir}/undetermined_table", ["run_folder"], ("Lane", "Rank"))
+    _write(bcl.chart_undetermined_index(frames.top_unknown()), f"{out_dir}/undetermined_chart")
     hopped = bcl.index_hopping(frames.hopping, hop_threshold)
     _write(hopped, f"{out_dir}/index_hopping")
-    _write(bcl.hop_matrix(hopped), f"{out_dir}/hop_matrix")
+    hops = bcl.hop_matrix(spark.read.parquet(f"{out_dir}/index_hopping"))
+    _write(hops, f"{out_dir}/hop_matrix")
+    _write(bcl.hop_pivot(hops), f"{out_dir}/hop_chart")
     _write(ham.min_hamming(frames.sheet_rows), f"{out_dir}/min_hamming")
     return merged

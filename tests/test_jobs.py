@@ -156,8 +156,98 @@ def test_csv_reports_reader(spark, tmp_path):
     bad = tmp_path / "run2" / "Demultiplex_Stats.csv"
     bad.parent.mkdir()
     bad.write_text("Lane,SampleID\n1,S1\n")
-    with pytest.raises(files.MissingColumnsError, match="Index"):
-        files.read_demux_stats(spark, [str(good), str(bad)])
+    with pytest.raises(Exception, match="run2/Demultiplex_Stats.csv lacks the columns Index, # Reads"):
+        files.read_demux_stats(spark, [str(good), str(bad)]).collect()
+    with pytest.raises(Exception, match="run2/Demultiplex_Stats.csv lacks the columns Index, # Reads"):
+        files.read_demux_stats(spark, [str(good), str(bad)]).count()
+
+
+def test_csv_reports_are_read_by_title(spark, tmp_path):
+    texts = {
+        "a": "Lane,SampleID,index,index2,# Reads,% of Hopped Reads,% of All Reads\r\n1,S1,AC,GT,10,0,0.5\r\n\r\n",
+        "b": '\ufeff# Reads,Note,"index2",index,Lane,SampleID,% of All Reads,% of Hopped Reads\n7,"x, y",TT,GG,2,,0.1,0.3',
+        "c +%20": "Lane,SampleID,index,index2,# Reads,% of Hopped Reads,% of All Reads\n",
+        "d": "Lane,SampleID,index,index2,# Reads,% of Hopped Reads,% of All Reads\nx,S1,AC,GT,10,0,0.5\n",
+    }
+    paths = {}
+    for name, text in texts.items():
+        paths[name] = tmp_path / name / "Index_Hopping_Counts.csv"
+        paths[name].parent.mkdir()
+        paths[name].write_bytes(text.encode())
+    df = files.read_index_hopping(spark, [str(paths[n]) for n in "ab"] + [str(tmp_path / "c*")])
+    cols = ["run_folder", "Lane", "SampleID", "index", "index2", "NumReads", "PctOfHoppedReads", "PctOfAllReads"]
+    assert rows_of(df, cols) == [
+        (str(tmp_path / "a"), 1, "S1", "AC", "GT", 10, 0.0, 0.5), (str(tmp_path / "b"), 2, "UNKNOWN", "GG", "TT", 7, 0.3, 0.1),
+    ]
+    assert files.read_index_hopping(spark, []).schema.fieldNames() == df.schema.fieldNames()
+    with pytest.raises(Exception, match="d/Index_Hopping_Counts.csv holds a wrong value in column Lane: x"):
+        files.read_index_hopping(spark, [str(paths["d"])]).collect()
+
+
+def write_files(texts):
+    for path, text in texts.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+
+def test_the_older_report_runs_from_raw_files(spark, tmp_path):
+    run = tmp_path / "run 1+2" / "Unaligned"
+    doc = {"RunId": "R1", "ConversionResults": [lane(1, 100, 80, 1000, [sample("A", "a", 50, 500)])]}
+    document, sheet = run / "Stats" / "Stats.json", run / "SampleSheet.csv"
+    write_files({
+        document: json.dumps(doc, indent=2), run / "Stats" / "Other.json": json.dumps(doc),
+        sheet: "[Data]\nSample_ID,Sample_Project\nA,P1\n",
+        tmp_path / "m_stats.txt": f"{document}\n", tmp_path / "m_sheets.txt": f"{sheet}\n",
+    })
+    manifests = [files.read_text_files(spark, [str(tmp_path / f"m_{n}.txt")], "manifest_path") for n in ("stats", "sheets")]
+    stats = files.read_stats_json(spark, [str(run / "Stats")])
+    assert stats.schema.fieldNames() == STATS_TABLE_SCHEMA.fieldNames()
+    sheets = files.read_text_files(spark, [str(sheet)], "sheet_path")
+    out = reports.stats_report(spark, *manifests, stats, sheets, str(tmp_path / "report"))
+    assert rows_of(out, ["RunId", "Lane", "Sample_ID", "Sample_Project", "PF_clusters", "Pct_of_lane"]) == [("R1", 1, "A", "P1", 50, 62.5)]
+
+
+def test_the_newer_report_runs_from_raw_files(spark, tmp_path):
+    from laneqc.plans.frames import ReportFrames
+
+    folder = tmp_path / "run" / "Reports"
+    summary = tmp_path / "run" / "Logs" / "index_summary_1.csv"
+    write_files({
+        folder / "Demultiplex_Stats.csv":
+            "Lane,SampleID,Index,# Reads,# Perfect Index Reads,# One Mismatch Index Reads,# Two Mismatch Index Reads,"
+            "% Reads,% Perfect Index Reads,% One Mismatch Index Reads,% Two Mismatch Index Reads\n"
+            "1,A,AC-GT,10,9,1,0,0.5,0.9,0.1,0\n2,A,AC-GT,4,4,0,0,0.4,1,0,0\n1,B,GG-TT,6,6,0,0,0.3,1,0,0\n1,Undetermined,,4,,,,0.2,,,\n",
+        folder / "Quality_Metrics.csv":
+            "Lane,SampleID,index,index2,ReadNumber,Yield,YieldQ30,QualityScoreSum,Mean Quality Score (PF),% Q30\n"
+            "1,A,AC,GT,1,100,90,3500,35,0.9\n1,A,AC,GT,I1,10,9,350,35,0.9\n",
+        folder / "Top_Unknown_Barcodes.csv":
+            "Lane,index,index2,# Reads,% of Unknown Barcodes,% of All Reads\n1,AA,CC,3,0.7,0.1\n1,AA,CG,9,0.2,0.3\n2,GG,GG,5,0.1,0.1\n",
+        folder / "Index_Hopping_Counts.csv":
+            "Lane,SampleID,index,index2,# Reads,% of Hopped Reads,% of All Reads\n1,A,AC,GT,10,0,0.5\n1,,AC,TT,2,0.4,0.1\n2,,GG,GT,3,0.6,0.1\n",
+        folder / "SampleSheet.csv": "[BCLConvert_Data]\nLane,Sample_ID,Sample_Name,index,index2,Sample_Project\n1,A,a,AC,GT,P1\n1,B,b,GG,TT,P2\n",
+        summary: "Lane 1,,\nTotal Reads,PF Reads\n30,20\n\n",
+    })
+    frames = ReportFrames(
+        demux=files.read_demux_stats(spark, [str(folder / "Demultiplex_Stats.csv")]),
+        quality=files.read_quality_metrics(spark, [str(folder / "Quality_Metrics.csv")]),
+        unknown=files.read_top_unknown(spark, [str(folder / "Top_Unknown_Barcodes.csv")]),
+        hopping=files.read_index_hopping(spark, [str(folder / "Index_Hopping_Counts.csv")]),
+        sheets=files.read_text_files(spark, [str(folder / "SampleSheet.csv")], "sheet_path"),
+        summaries=files.read_text_files(spark, [str(summary)], "summary_path"),
+    )
+    out = tmp_path / "report"
+    known = reports.bclconvert_report(spark, frames, str(out))
+    assert [tuple(r) for r in known.select("Lane", "Sample_Project", "SampleID", "Reads", "Yield").collect()] == [
+        (1, "P1", "A", 10, 100), (1, "P2", "B", 6, None), (1, "UNKNOWN", "Undetermined", 4, None), (2, "P1", "A", 4, None),
+    ]
+    written = lambda name: spark.read.parquet(str(out / name))
+    assert rows_of(written("flowcell_reads"), ["Lane", "Total_Reads", "PF_Reads"]) == [(1, 30, 20)]
+    assert [(r.Lane, r.Rank, r.Barcode) for r in written("undetermined_table").collect()] == [(1, 1, "AA+CG"), (1, 3, "AA+CC"), (2, 2, "GG+GG")]
+    assert rows_of(written("undetermined_chart"), ["Lane", "labels", "reads"]) == [(1, ["AA-CG", "AA-CC"], [9, 3]), (2, ["GG-GG"], [5])]
+    assert rows_of(written("hop_chart"), ["Lane", "labels", "reads"]) == [(1, ["AC-TT", "GG-GT"], [2, 0]), (2, ["AC-TT", "GG-GT"], [0, 3])]
+    assert rows_of(written("sample_distribution"), ["Lane", "Sample_Project", "samples", "reads"]) == [
+        (1, "P1", ["A", "B"], [10, 0]), (1, "P2", ["A", "B"], [0, 6]), (2, "P1", ["A"], [4]),
+    ]
 
 
 def test_report_load_checks_required_columns(spark, tmp_path):

@@ -152,33 +152,26 @@ def instrument_monthly_qc(lanes_summary: DataFrame, samples: DataFrame) -> DataF
 
 
 def run_overview_stats(stats: DataFrame) -> DataFrame:
-    """Per statistics file folder: lanes, samples, PF clusters and undetermined reads."""
-    # Field arrays keep the scan to the few nested columns used here.
-    lane_fields = F.arrays_zip(
-        F.col("ConversionResults.LaneNumber").alias("LaneNumber"),
-        F.col("ConversionResults.TotalClustersPF").alias("TotalClustersPF"),
-        F.col("ConversionResults.Undetermined.NumberReads").alias("Undetermined"),
-    )
-    lanes = stats.select("run_folder", F.explode(lane_fields).alias("c"))
-    lane_part = lanes.groupBy("run_folder").agg(
-        F.count_distinct("c.LaneNumber").alias("N_lanes"),
-        sum0("c.TotalClustersPF").alias("Total_pf"),
-        sum0("c.Undetermined").alias("Undetermined"),
-    )
-    demux = stats.select("run_folder", F.explode("ConversionResults.DemuxResults").alias("ds"))
-    samples = demux.select("run_folder", F.explode("ds").alias("d")).filter(F.col("d").isNotNull())
-    sample_part = samples.groupBy("run_folder").agg(F.count_distinct("d.SampleId").alias("N_samples"))
-    folders = stats.select("run_folder").distinct()
-    return (
-        folders.join(lane_part, "run_folder", "left")
-        .join(sample_part, "run_folder", "left")
-        .select(
-            F.col("run_folder").alias("Folder"),
-            F.coalesce("N_lanes", F.lit(0)).cast("bigint").alias("N_lanes"),
-            F.coalesce("N_samples", F.lit(0)).cast("bigint").alias("N_samples"),
-            F.coalesce("Total_pf", F.lit(0)).cast("bigint").alias("Total_pf"),
-            F.coalesce("Undetermined", F.lit(0)).cast("bigint").alias("Undetermined"),
-        )
+    """Per statistics file folder: lanes, samples, PF clusters and undetermined reads.
+
+    Each document is summed up inside its row; one aggregation then joins the
+    documents of a folder, whose lanes and samples fit in an array.
+    """
+    total = lambda field: F.expr(
+        f"aggregate(coalesce(ConversionResults.{field}, array()), 0L, (a, n) -> a + coalesce(n, 0L))"
+    )
+    samples = F.expr("flatten(transform(filter(ConversionResults.DemuxResults, d -> d IS NOT NULL), d -> d.SampleId))")
+    per_file = stats.select(
+        "run_folder",
+        F.array_distinct(F.array_compact("ConversionResults.LaneNumber")).alias("lanes"),
+        F.array_distinct(F.array_compact(samples)).alias("samples"),
+        total("TotalClustersPF").alias("pf"),
+        total("Undetermined.NumberReads").alias("undetermined"),
+    )
+    distinct = lambda c: F.size(F.array_distinct(F.flatten(F.collect_list(c)))).cast("bigint")
+    return per_file.groupBy(F.col("run_folder").alias("Folder")).agg(
+        distinct("lanes").alias("N_lanes"), distinct("samples").alias("N_samples"),
+        sum0("pf").alias("Total_pf"), sum0("undetermined").alias("Undetermined"),
     )
 
 

@@ -10,8 +10,6 @@ lane numbers never concentrates the facility into a few tasks.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,26 +37,29 @@ def _lane_arrays(*fields: str) -> F.Column:
     return F.arrays_zip(*[F.col(f"ConversionResults.{f}").alias(f) for f in fields])
 
 
-def lane_elements(stats: DataFrame) -> DataFrame:
-    """One row per ConversionResults element with its lane fields (``c``) and array position.
+def _lane_columns() -> list[F.Column]:
+    names = ("Lane", "Total_cluster_raw", "Total_cluster_pf", "Total_yield")
+    return [F.col(f"c.{field}").alias(name) for field, name in zip(LANE_FIELDS, names, strict=True)]
+
+
+def extract_lanes(stats: DataFrame) -> DataFrame:
+    """One row per lane element of each file with its three totals, as given.
 
-    An element whose fields are all null (a null element included) gives no row.
+    Only a null element gives no row, so whole elements are looked at: give
+    this a narrow read where no sample data is needed.
     """
-    rows = stats.select("file_path", "RunId", F.posexplode(_lane_arrays(*LANE_FIELDS)).alias("lane_pos", "c"))
-    any_field = reduce(lambda a, b: a | b, [F.col(f"c.{f}").isNotNull() for f in LANE_FIELDS])
-    return rows.filter(any_field)
+    rows = stats.select("file_path", "RunId", F.explode("ConversionResults").alias("c"))
+    return rows.where(F.col("c").isNotNull()).select("file_path", "RunId", *_lane_columns())
 
 
-def extract_lanes(stats: DataFrame) -> DataFrame:
-    """One row per lane element of each file with its three totals, as given."""
-    return lane_elements(stats).select(
-        "file_path",
-        "RunId",
-        F.col("c.LaneNumber").alias("Lane"),
-        F.col("c.TotalClustersRaw").alias("Total_cluster_raw"),
-        F.col("c.TotalClustersPF").alias("Total_cluster_pf"),
-        F.col("c.Yield").alias("Total_yield"),
-    )
+def numbered_lanes(stats: DataFrame, *columns: str) -> DataFrame:
+    """The lane elements that have a lane number, with further ``columns`` of their file.
+
+    Totals per lane need no others, and the scan reads four numbers per lane.
+    """
+    keys = ["file_path", "RunId", *columns]
+    rows = stats.select(*keys, F.explode(_lane_arrays(*LANE_FIELDS)).alias("c"))
+    return rows.where(F.col("c.LaneNumber").isNotNull()).select(*keys, *_lane_columns())
 
 
 def lane_summary(lanes: DataFrame, run_keys=("RunId",)) -> DataFrame:

@@ -27,7 +27,7 @@ class StatsFrames:
 
     @cached_property
     def lanes(self) -> DataFrame:
-        return st.extract_lanes(self.stats)
+        return st.numbered_lanes(self.stats)
 
     @cached_property
     def lane_summary(self) -> DataFrame:

@@ -60,7 +60,8 @@ def _reports(spark: SparkSession, root: str) -> ReportFrames:
 
 def extract_lanes(spark: SparkSession, root: str) -> DataFrame:
     """One row per lane element of every statistics file, with its three totals."""
-    return _stats(spark, root).lanes
+    lane_fields = [f"ConversionResults.{field}" for field in st.LANE_FIELDS]
+    return st.extract_lanes(Catalog(spark, root).stats_files(["file_path", "RunId", *lane_fields]))
 
 
 def lane_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +71,7 @@ def lane_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_samples(spark: SparkSession, root: str) -> DataFrame:
     """One row per sample element of each lane with index, mismatch counts and read-level sums."""
-    return st.extract_samples(Catalog(spark, root).stats_files())
+    return st.extract_samples(Catalog(spark, root).stats_files(SUMMARY_FIELDS))
 
 
 def read_metrics_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +191,7 @@ def stats_report_tables(spark: SparkSession, root: str) -> DataFrame:
     """Legacy report job for every pair of manifests: writes all report tables, returns the sample tables by batch."""
     cat = Catalog(spark, root)
     return reports.stats_reports(
-        spark, cat.manifests(), cat.stats_files(), cat.sample_sheets(), new_output_dir(spark, "stats_report")
+        spark, cat.manifests(), cat.stats_files(SUMMARY_FIELDS), cat.sample_sheets(), new_output_dir(spark, "stats_report")
     )
 
 
@@ -198,7 +199,7 @@ def stats_run_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per run with the nine report payloads."""
     cat = Catalog(spark, root)
     return reports.stats_run_documents(
-        spark, cat.stats_files(), cat.sample_sheets(), job_dir(spark, "run_documents", root)
+        spark, cat.stats_files(SUMMARY_FIELDS), cat.sample_sheets(), job_dir(spark, "run_documents", root)
     )
 
 
@@ -218,9 +219,7 @@ def ingest_bcl_reports_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def lane_totals_latest(spark: SparkSession, root: str) -> DataFrame:
     """Facility lane table by upsert: per run and lane, the newest file's totals."""
-    cat = Catalog(spark, root)
-    stats = cat.stats_files()
-    updates = bronze.latest_lane_totals(st.extract_lanes(stats), stats)
+    updates = bronze.latest_lane_totals(Catalog(spark, root).stats_files())
     return bronze.merge_latest(spark, updates, job_dir(spark, "lane_totals_latest", root))
 
 
@@ -518,7 +517,7 @@ def pooling_balance(spark: SparkSession, root: str) -> DataFrame:
 def instrument_monthly_qc(spark: SparkSession, root: str) -> DataFrame:
     """Per instrument and month: runs, PF clusters and Q30 share of older runs."""
     cat = Catalog(spark, root)
-    lanes = st.lane_summary(st.extract_lanes(cat.stats_files()))
+    lanes = st.lane_summary(st.numbered_lanes(cat.stats_files()))
     samples = st.sample_yields(cat.stats_files([
         "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.SampleId",
         "ConversionResults.DemuxResults.Yield", "ConversionResults.DemuxResults.ReadMetrics.YieldQ30",

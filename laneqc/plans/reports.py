@@ -29,6 +29,7 @@ from laneqc.schemas import (
     QUALITY_METRICS_COLUMNS,
     TOP_UNKNOWN_COLUMNS,
 )
+from laneqc.session import new_output_dir
 from laneqc.sources.tables import require_columns
 from laneqc.sources.text_reports import check_manifest_paths, manifest_lines
 
@@ -179,13 +180,18 @@ def stats_run_documents(
     existing document is never rewritten.  Returns (run_name, samplesheet_tag, document).
     """
     f = StatsFrames(stats_table, sheets_table)
-    joined = f.joined.na.fill(0).na.fill("0")
+    # Most payloads come from these two tables, which are computed once.
+    parts = new_output_dir(spark, "run_document_parts")
+    _write(f.lane_summary, f"{parts}/lanes")
+    lanes = spark.read.parquet(f"{parts}/lanes")
+    _write(proj.join_project(st.sample_summary(f.samples, lanes), f.projects), f"{parts}/samples")
+    joined = spark.read.parquet(f"{parts}/samples").na.fill(0).na.fill("0")
     reads = proj.project_reads(joined)
-    flow = _per_run(st.flowcell_clusters(f.lane_summary), "flowcell_cluster_plot", ["Lane"],
+    flow = _per_run(st.flowcell_clusters(lanes), "flowcell_cluster_plot", ["Lane"],
                     ["Label", "Half_raw", "Total_cluster_pf", "Total_yield"])
     ptable = _per_run(proj.project_count(joined), "project_summary_table", ["Lane", "Sample_Project"],
                       ["Sample_count"])
-    pplot = _per_run(proj.project_undetermined(reads, f.lane_summary), "project_summary_plot",
+    pplot = _per_run(proj.project_undetermined(reads, lanes), "project_summary_plot",
                      ["Lane", "Sample_Project"], ["Reads"])
     stable = _per_run(proj.export_lane_table_db(proj.export_lane_table(joined)), "sample_table", ["Lane"],
                       ["table"])

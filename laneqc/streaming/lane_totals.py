@@ -23,7 +23,7 @@ COLUMNS = ["RunId", "Lane", "Total_cluster_raw", "Total_cluster_pf", "Total_yiel
 
 def running_lane_totals(stream: DataFrame) -> DataFrame:
     """Streaming aggregate of lane totals per run over statistics documents."""
-    return st.lane_summary(st.extract_lanes(stream))
+    return st.lane_summary(st.numbered_lanes(stream))
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -54,13 +54,13 @@ def test_ingest_stats_rejects_other_schema(spark, tmp_path):
 def test_latest_lane_totals_upsert(spark, tmp_path):
     stats = facility(spark)
     table = str(tmp_path / "latest")
-    updates = bronze.latest_lane_totals(st.extract_lanes(stats), stats)
+    updates = bronze.latest_lane_totals(stats)
     first = rows_of(bronze.merge_latest(spark, updates, table), ["RunId", "Lane", "file_path", "Total_cluster_pf"])
     assert first == [
         ("R1", 1, "/f/R1/a/Stats.json", 80), ("R1", 2, "/f/R1/b/Stats.json", 65), ("R2", 1, "/f/R2/a/Stats.json", 9),
     ]
     # Merging an older file again never replaces the newer row; re-merging is idempotent.
-    older = bronze.latest_lane_totals(st.extract_lanes(stats.filter(F.col("file_path") == "/f/R1/a/Stats.json")), stats)
+    older = bronze.latest_lane_totals(stats.filter(F.col("file_path") == "/f/R1/a/Stats.json"))
     again = rows_of(bronze.merge_latest(spark, older, table), ["RunId", "Lane", "file_path", "Total_cluster_pf"])
     assert again == first
 

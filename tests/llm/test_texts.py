@@ -102,6 +102,17 @@ def test_probabilities_of_all_tokens_add_up_to_one(spark):
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_endings_after_the_same_words_share_a_class():
+    follows = np.zeros((lm.ENDINGS, lm.CONTEXTS), np.int64)
+    kinds = np.arange(300) % 3  # each kind of ending follows words of its own
+    for ending, kind in enumerate(kinds):
+        follows[ending, kind * 10 : kind * 10 + 10] = 1000 - ending
+    class_of = lm.group_endings(follows)
+    assert all(len(set(kinds[class_of[:300] == c])) <= 1 for c in range(lm.CLASSES))
+    assert class_of[lm.ENDINGS - 1] == lm.CLASSES - 1 and (class_of[:-1] < lm.CLASSES - 1).all()
+    assert len(lm.group_endings(np.zeros_like(follows))) == lm.ENDINGS
+
+
 def test_quality_rejects_other_writing(spark):
     rng = random.Random(4)
     clean = [" ".join("".join(rng.choices("etaoin", k=rng.randint(2, 8))) for _ in range(80)) for _ in range(60)]

@@ -69,12 +69,18 @@ class Items:
         return cls(ids, words, bounds, hashes[order], item[order], at[order], bits)
 
 
-def _best_stretch(same: np.ndarray, similarity: float) -> tuple[int, int, int]:
-    """Where the stretch begins that gains most if a match counts 1 - similarity and a miss -similarity; its words and matches."""
+def _best_stretch(same: np.ndarray, similarity: float, min_words: int) -> tuple[int, int, int]:
+    """Of the stretches of ``min_words`` or more, that which gains most if a match counts 1 - similarity and a miss -similarity.
+
+    Returns where it begins, its words and its matches.  A stretch of the
+    similarity asked for gains 0 or more, so if there is any, the best is one.
+    """
+    if len(same) < min_words:
+        return 0, 0, 0
     total = np.append(0, np.cumsum(same - similarity))
-    low = np.minimum.accumulate(total)
-    end = int(np.argmax(total - low))
-    start = int(np.argmin(total[: end + 1]))
+    low = np.minimum.accumulate(total[: len(total) - min_words])
+    end = int(np.argmax(total[min_words:] - low)) + min_words
+    start = int(np.argmin(total[: end - min_words + 1]))
     return start, end - start, int(same[start:end].sum())
 
 
@@ -96,8 +102,8 @@ def _overlaps(texts: pa.Array, items: Items, min_words: int, similarity: float)
             a, b = items.bounds[item], items.bounds[item + 1]
             lo, hi = max(start, words.bounds[row]), min(start + b - a, words.bounds[row + 1])
             same = hashes[lo:hi] == items.words[a + lo - start : a + hi - start]
-            skip, n, matched = _best_stretch(same, similarity)
-            if n >= min_words and matched >= similarity * n and matched > best.get((row, item), {"matched": 0})["matched"]:
+            skip, n, matched = _best_stretch(same, similarity, min_words)
+            if matched >= similarity * n and matched > best.get((row, item), {"matched": 0})["matched"]:
                 best[row, item] = {
                     "item": int(items.ids[item]), "start": int(lo + skip - words.bounds[row]), "n_words": n, "matched": matched,
                 }

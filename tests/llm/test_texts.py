@@ -1,5 +1,6 @@
 """Scoring, extraction, counting and packing on small invented texts, with odd rows."""
 
+import itertools
 import math
 import os
 import random
@@ -83,6 +84,17 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert {r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_short_benchmark_passages_are_found_wherever_their_words_are_replaced(spark):
+    item = [f"w{i}" for i in range(15)]
+    places = [gone for n in (2, 3) for gone in itertools.combinations(range(15), n)]
+    docs = frame(spark, [" ".join(["before", *("new" if i in gone else w for i, w in enumerate(item)), "after"]) for gone in places])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.overlaps for r in contamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert [gone for i, gone in enumerate(places) if not found[i]] == []
+    assert all(o.n_words >= 8 and o.matched >= 0.8 * o.n_words for overlaps in found.values() for o in overlaps)
+    assert [tuple(o) for o in found[places.index((6, 8))]] == [(7, 1, 15, 13)]
+
+
 def test_licence_notices(spark):
     texts = ["some text\nReleased under the MIT license\nmore", "Licensed under the Apache License, Version 2.0.\n" * 2, "MIT", None, ""]
     found = licences.licence_notices(frame(spark, texts)).collect()

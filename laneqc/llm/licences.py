@@ -1,14 +1,19 @@
-"""Licence notices in documents, by Dice coefficient over word bigrams.
+"""Licence texts and notices in documents, by Dice coefficient over word bigrams.
 
-Each line of a text is normalised (small letters, digits and single spaces)
-and compared with notices of common licences.  The Dice
-coefficient of two sets is at most that of their sizes alone, so only notices
-of a similar number of bigrams are compared.  Everything is a DataFrame
+Texts are normalised to small letters, digits and single spaces, so line
+breaks do not matter.  Stretches of a document are compared with whole licence
+texts and with the sentences by which texts grant a licence.  Two sets with a
+Dice coefficient of d share at least d / (2 - d) of either one's bigrams, so a
+document is compared only with those templates of which it holds so many, and
+only where they lie close enough together.  Everything is a DataFrame
 expression.
 """
 
 from __future__ import annotations
 
+import math
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,10 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("GPL", "This work is licensed under the GNU General Public License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
@@ -38,47 +47,103 @@ NOTICES = [
 ]
 
 
+#: In long texts, stretches begin and end at every n-th shared bigram, n being one in so many of those needed.
+STEPS = 50
+
+
+def templates() -> list[tuple[str, str]]:
+    """Licences with their notices and whole texts."""
+    texts = [f for f in files("laneqc.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    return NOTICES + sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in texts)
+
+
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a text, without case and punctuation."""
+    """The pairs of neighbouring words of a text, without case and punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     # As an array of one, the words are split once and not again wherever they are used.
-    return F.transform(F.array(words), lambda w: F.array_distinct(F.zip_with(
+    return F.transform(F.array(words), lambda w: F.zip_with(
         F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)
-    )))[0]
+    ))[0]
+
+
+def _strings(values: list[str]) -> Column:
+    """A constant array of normalised strings, as one literal however many there are."""
+    return F.split(F.lit("|".join(values)), r"\|")
+
+
+def _stretches(pairs: Column, template: Column, least: float) -> Column:
+    """Where ``pairs`` are similar enough to a template: its licence, the similarity, its gain and the place.
+
+    The gain is what a stretch shares beyond the least similarity.  It grows
+    with the length of what was recognised, so a whole text gains more than a
+    sentence of it.
+    """
+    known, need, step = template["pairs"], template["need"], template["step"]
+    places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: F.array_contains(known, F.get(pairs, i)))
+
+    def around(at: Column) -> Column:
+        near = lambda i, j: F.get(at, j) - F.get(at, i) < template["longest"]
+        last = F.size(at) - 1
+        begins = F.filter(F.sequence(F.lit(0), last), lambda i: (i % step == 0) & (i + need - 1 <= last) & near(i, i + need - 1))
+        ends = lambda i: F.filter(
+            F.sequence(i + need - 1, F.least(last, i + template["longest"])), lambda j: (((j - i - need + 1) % step == 0) | (j == last)) & near(i, j)
+        )
+        return F.flatten(F.transform(begins, lambda i: F.transform(ends(i), lambda j: F.struct(F.get(at, i).alias("start"), F.get(at, j).alias("end")))))
+
+    def compare(place: Column) -> Column:
+        own = F.array_distinct(F.slice(pairs, place["start"] + 1, place["end"] - place["start"] + 1))
+        return F.transform(F.array(own), lambda x: F.struct(
+            F.size(F.array_intersect(x, known)).alias("common"), (F.size(x) + F.size(known)).alias("sizes")
+        ))[0]
+
+    def result(place: Column) -> Column:
+        return F.transform(F.array(compare(place)), lambda x: F.struct(
+            (2 * x["common"] - least * x["sizes"]).alias("gain"), (2 * x["common"] / x["sizes"]).alias("similarity"),
+            template["licence"].alias("licence"), place["start"].alias("start"), place["end"].alias("end"),
+        ))[0]
+
+    found = F.flatten(F.transform(F.array(places), around))
+    return F.filter(F.transform(found, result), lambda x: x["similarity"] >= least)
 
 
 def licence_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """One row ``(id_col, licence, similarity, n_notices)`` for each document and licence it names.
 
-    A notice is a line with a Dice coefficient of ``least`` or more
-    to a sentence of ``NOTICES``; it counts for the most similar one (the first
-    in the alphabet of equals), and ``similarity`` is the highest.  Texts
-    without notices, null and empty ones give no row; rows of equal id count
-    together.
+    A notice is a stretch of words with a Dice coefficient of ``least`` or more
+    to a licence text or a sentence of ``NOTICES``, wherever it stands.  Where
+    such stretches overlap, the one that shares most counts (the first in the
+    alphabet of equals).  ``similarity`` is the highest; that of long texts is
+    exact to about one part in ``STEPS``.  Texts without notices, null and empty
+    ones give no row; rows of equal id count together.
     """
     spark = df.sparkSession
-    known = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in NOTICES])
-    table = spark.range(1).select(F.explode(known).alias("k")).select("k.licence", bigrams(F.col("k.text")).alias("pairs")).collect()
-    notices = F.array(*[F.struct(F.lit(r.licence).alias("licence"), F.array(*map(F.lit, r.pairs)).alias("pairs")) for r in table])
-    # Dice is 2 * common / (a + b) and common is min(a, b) at most.
-    smallest = min(len(r.pairs) for r in table) * least / (2 - least)
-    largest = max(len(r.pairs) for r in table) * (2 - least) / least
-
-    pairs = F.filter(F.transform(F.split(text_col, "\n"), bigrams), lambda x: F.size(x).between(smallest, largest))
-    every = F.array(*[F.lit(pair) for pair in sorted({pair for r in table for pair in r.pairs})])
-    lines = df.select(id_col, F.explode(pairs).alias("pairs")).where(F.arrays_overlap(every, "pairs"))
-    size = F.size("pairs")
-    near = F.filter(notices, lambda n: (2 * F.least(F.size(n["pairs"]), size) >= least * (F.size(n["pairs"]) + size)))
-    scored = F.transform(near, lambda n: F.struct(
-        (2 * F.size(F.array_intersect(n["pairs"], F.col("pairs"))) / (F.size(n["pairs"]) + size)).alias("similarity"), n["licence"].alias("licence")
-    ))
-    # The highest similarity first, then the first name.
-    order = lambda a, b: F.when(a["similarity"] != b["similarity"], F.when(a["similarity"] > b["similarity"], -1).otherwise(1)).when(
-        a["licence"] != b["licence"], F.when(a["licence"] < b["licence"], -1).otherwise(1)).otherwise(0)
-    good = F.filter(scored, lambda x: x["similarity"] >= least)
-    found = lines.select(id_col, F.explode(F.slice(F.array_sort(good, order), 1, 1)).alias("best"))
+    table = spark.createDataFrame(templates(), "licence string, text string").select("licence", bigrams(F.col("text")).alias("pairs")).collect()
+    known, anchors = [], set()
+    for row in table:
+        pairs = sorted(set(row.pairs), key=lambda pair: (-len(pair), pair))
+        need = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+        # One of these at least is in every similar text; long ones are rare in others.
+        anchors.update(pairs[: len(pairs) - need + 1])
+        known.append(F.struct(
+            F.lit(row.licence).alias("licence"), F.lit(need).alias("need"), F.lit(max(need // STEPS, 1)).alias("step"),
+            F.lit(math.ceil(len(row.pairs) * (2 - least) / least)).alias("longest"), _strings(pairs).alias("pairs"),
+        ))
+
+    # Exploded from an array of one, the bigrams are made once; an inner explode would make its array again to see whether it is empty.
+    texts = df.select(id_col, F.explode_outer(F.array(bigrams(F.col(text_col)))).alias("pairs")).where(F.arrays_overlap("pairs", _strings(sorted(anchors))))
+    near = F.filter(F.array(*known), lambda t: (F.size("pairs") >= t["need"]) & (F.size(F.array_intersect(t["pairs"], F.col("pairs"))) >= t["need"]))
+    stretches = F.flatten(F.transform(near, lambda t: _stretches(F.col("pairs"), t, least)))
+    # The highest gain first, then the first name and place.
+    ranked = F.array_sort(F.transform(stretches, lambda x: F.struct(
+        (-F.round(x["gain"], 6)).alias("rank"), (-x["similarity"]).alias("unlike"), x["licence"].alias("licence"), x["start"].alias("start"), x["end"].alias("end")
+    )))
+    none = F.array().cast("array<struct<rank:double,unlike:double,licence:string,start:int,end:int>>")
+    apart = F.aggregate(ranked, none, lambda kept, x: F.when(
+        F.exists(kept, lambda k: (k["start"] <= x["end"]) & (x["start"] <= k["end"])), kept
+    ).otherwise(F.concat(kept, F.array(x))))
+    found = texts.select(id_col, F.explode_outer(apart).alias("best")).where("best is not null")
     return found.groupBy(id_col, F.col("best.licence").alias("licence")).agg(
-        F.max("best.similarity").alias("similarity"), F.count("*").alias("n_notices")
+        F.max(-F.col("best.unlike")).alias("similarity"), F.count("*").alias("n_notices")
     )
 
 

@@ -101,6 +101,22 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence, r.n_notices) for r in found} == {(0, "MIT", 1), (1, "Apache-2.0", 2)}
 
 
+def test_licences_are_found_inside_sentences_and_across_lines(spark):
+    whole = dict(licences.templates()[len(licences.NOTICES):])
+    header = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    texts = {
+        "This project is licensed under the MIT License.": "MIT", whole["MIT"].split("\n\n")[0].replace("\n", " "): "MIT", header: "GPL",
+        "We met under the trees.\nThis was released under the MIT\nLicense. Then we left.": "MIT", "The trees are under the general licence of the town.": None,
+        **{f"Some words before.\n{text}\nSome words after.": name for name, text in whole.items()},
+    }
+    found = licences.licence_notices(frame(spark, list(texts))).collect()
+    names = [{r.licence for r in found if r.doc_id == i and r.similarity > 0.9} for i in range(len(texts))]
+    assert names == [{name} - {None} for name in texts.values()]
+
+
 def test_probabilities_of_all_tokens_add_up_to_one(spark):
     training = spark.createDataFrame([("a b a c",), ("b a d e f",), (None,)], "text string")
     # Texts of one word: with P(word) * P(end) for each, unknown words of every class included.

@@ -8,11 +8,11 @@ one in ten million.  Candidates are verified by one byte of each minimum, then
 on their full sets.  Links form components by alternating large and small
 stars.
 
-Equal sets are one node.  No bucket lists its pairs: first every member is
-tried with the least one, which joins large groups of near copies.  Then only
-members of different components are compared, in shards of bounded size, and
-for two components only the most alike pairs are confirmed.  If none of these
-holds, more are tried, until every candidate is linked or refuted.
+Equal sets are one node.  No bucket lists its pairs.  First every member is
+tried with the least one, which joins large groups of near copies.  Then the
+minima tell which components may still be similar, and these form clusters.
+Only clusters of several components are compared set by set, in shards of
+bounded size.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from laneqc.llm.graph import components
 from laneqc.llm.simhash import NO_ID, whole_groups
 from laneqc.llm.words import Words, mix, span_hashes, split_words
-from laneqc.session import shared_dir
+from laneqc.session import new_output_dir
 
 BANDS, ROWS = 40, 5
 _random = np.random.default_rng(0)
@@ -131,8 +131,8 @@ def verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame
     return out.select("a", "b", "minima_a", "minima_b").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets of shingles are similar enough, found on the documents' texts."""
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets of shingles are similar enough, found on ``texts(node, text)``."""
 
     def sets(column: pa.Array) -> Iterator[np.ndarray]:
         for words in split_words(column):
@@ -147,65 +147,111 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc", "tag")
-    texts = texts.join(wanted, ["doc", "tag"]).select("node", "text").dropDuplicates(["node"])
     out = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return out.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def open_pairs(keyed: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float, tries: int, shard_size: int) -> DataFrame:
-    """Candidates ``(a, b, more)`` of different components, the ``tries`` most alike for two components of a shard.
+def join_up(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, which names the least row of each group of joined rows, after also joining rows ``a`` with ``b``."""
+    while np.any(differ := label[a] != label[b]):
+        a, b = a[differ], b[differ]
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while np.any((up := label[label]) != label):
+            label = up
+    return label
 
-    ``more`` says that further candidates between the two components were left
-    out.  The members of a bucket's largest component stay in their shard, and
-    all others visit every shard, so a bucket mostly of one component costs
-    little more than its rows.
+
+def sharded(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """``rows(node, root)`` of groups with several roots, dealt to shards in which all pairs of different roots meet.
+
+    Groups over ``size`` rows are split.  Each part of the largest root meets
+    the parts of all others, but not its own kind, so a large group mostly of
+    one root costs little more than its rows.
     """
+    sizes = rows.groupBy(group, "root").agg(F.count("*").alias("n")).groupBy(group).agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots")).where("roots > 1")
+    parts = lambda n: F.ceil(F.expr(n) / size).cast("int")
+    sizes = sizes.select(group, F.col("main.root").alias("main"), "n", parts("main.n").alias("p"), parts("n - main.n").alias("q"))
+    own = F.expr("if(root = main, pmod(hash(node), p), p + pmod(hash(node), q))")
+    meets = F.expr("if(root = main, sequence(p, p + q - 1), sequence(0, p + q - 1))")
+    shard = F.transform(meets, lambda x: F.least(x, "own") * (1 << 31) + F.greatest(x, "own"))
+    out = rows.join(sizes, group).withColumn("own", own.cast("long"))
+    return out.withColumn("shard", F.explode(F.when(F.col("n") <= size, F.array(F.lit(0).cast("long"))).otherwise(shard))).select(
+        group, "shard", *rows.drop(group).columns)
+
+
+def possible_links(keyed: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float, shard_size: int) -> DataFrame:
+    """Pairs of roots ``(a, b)`` that connect whatever components similar minima connect."""
     least = agreeing(similarity)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (key, shard, node, root, member, minima), _ in whole_groups(batches, 2):
+        for (key, shard, root, minima), bounds in whole_groups(batches, 2):
             if not len(key):
                 continue
             minima = np.frombuffer(b"".join(minima), np.uint8).reshape(len(key), -1)
-            new = np.append(True, (key[1:] != key[:-1]) | (shard[1:] != shard[:-1]))
-            group = np.cumsum(new)
-            at, found, step = np.arange(len(key)), [], 1
+            group = np.searchsorted(bounds, np.arange(len(key)), "right")
+            order = np.lexsort((root, group))
+            same = (root[order][1:] == root[order][:-1]) & (group[order][1:] == group[order][:-1])
+            label = join_up(np.arange(len(key)), order[1:][same], order[:-1][same])
+            at, step = np.arange(len(key)), 1
             while len(at := at[at + step < len(key)]) and len(at := at[group[at] == group[at + step]]):
-                a = at[(root[at] != root[at + step]) & (member[at] | member[at + step])]
+                a = at[label[at] != label[at + step]]
                 for part in np.array_split(a, len(a) // 50000 + 1):
-                    same = np.count_nonzero(minima[part] == minima[part + step], axis=1)
-                    hit = same >= least
-                    found.append(np.stack([part[hit], part[hit] + step, same[hit]]))
+                    hit = part[np.count_nonzero(minima[part] == minima[part + step], axis=1) >= least]
+                    label = join_up(label, hit, hit + step)
                 step += 1
-            a, b, same = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
-            one, two = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-            order = np.lexsort((-same, two, one, group[a]))
-            a, b, one, two = a[order], b[order], one[order], two[order]
-            first = np.append(True, (group[a][1:] != group[a][:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1]))[: len(a)]
-            place = np.arange(len(a)) - np.maximum.accumulate(np.where(first, np.arange(len(a)), 0))
-            more = np.append(place[1:] == tries, False)[: len(a)]
-            keep = place < tries
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node[a][keep]), pa.array(node[b][keep]), pa.array(more[keep])], ["a", "b", "more"])
+            joined = root != root[label]
+            yield pa.RecordBatch.from_arrays([pa.array(root[joined]), pa.array(root[label][joined])], ["a", "b"])
 
     rows = keyed.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed = rows.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
-    rows = rows.join(mixed.where("parts > 1"), "key").withColumn("shards", F.ceil(F.col("n") / shard_size).cast("int"))
-    own = F.expr("pmod(hash(node), shards)")
-    visits = F.when(F.col("root") == F.col("main"), F.array(own)).otherwise(F.expr("sequence(0, shards - 1)"))
     minima = F.expr(f"substring(sketch, {8 * BANDS + 1}, {BANDS * ROWS})")
-    rows = rows.withColumn("own", own).withColumn("shard", F.explode(visits)).join(nodes.select("node", minima.alias("minima")), "node")
-    rows = rows.select("key", "shard", "node", "root", (F.col("own") == F.col("shard")).alias("member"), "minima")
-    found = rows.repartition("key", "shard").sortWithinPartitions("key", "shard").mapInArrow(search, "a long, b long, more boolean")
-    ordered = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "more")
-    return ordered.groupBy("a", "b").agg(F.max("more").alias("more"))
+    rows = sharded(rows, "key", shard_size).join(nodes.select("node", minima.alias("minima")), "node")
+    rows = rows.select("key", "shard", "root", "minima").repartition("key", "shard").sortWithinPartitions("key", "shard")
+    return rows.mapInArrow(search, "a long, b long").distinct()
+
+
+def similar_rows(found: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """For all pairs of sets, whether they are similar; hashes that only one set has are counted, not compared."""
+    size = np.diff(bounds)
+    values, column, count = np.unique(found, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(size)), size)
+    shared = count[column] > 1
+    column, owner = (np.cumsum(count > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((len(size), len(size)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        part = np.zeros((len(size), min(4096, int(column[b - 1]) + 1 - start)), np.float32)
+        part[owner[a:b], column[a:b] - start] = 1
+        both += part @ part.T
+    return 100 * both >= percent * (size[:, None] + size[None] - both)
+
+
+def exact_links(members: DataFrame, texts: DataFrame, size: int, percent: int, shard_size: int) -> DataFrame:
+    """Pairs of roots ``(a, b)`` of one cluster that connect whatever components similar sets connect."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, _, root, text), bounds in whole_groups(batches, 2):
+            for first, last in zip(bounds.tolist(), [*bounds[1:].tolist(), len(root)], strict=True):
+                if first == last:
+                    continue
+                sets = [shingle_sets(words, size) for words in split_words(pa.array(text[first:last], pa.large_string()))]
+                found = np.concatenate([found for found, _ in sets])
+                lengths = np.concatenate([np.diff(ends) for _, ends in sets])
+                own = root[first:last]
+                a, b = np.nonzero(similar_rows(found, np.append(0, np.cumsum(lengths)), percent) & (own[:, None] != own[None]))
+                label = join_up(np.arange(len(own)), a, b)
+                joined = own != own[label]
+                yield pa.RecordBatch.from_arrays([pa.array(own[joined]), pa.array(own[label][joined])], ["a", "b"])
+
+    rows = sharded(members, "cluster", shard_size).join(texts, "node").select("cluster", "shard", "root", "text")
+    return rows.repartition("cluster", "shard").sortWithinPartitions("cluster", "shard").mapInArrow(search, "a long, b long").distinct()
 
 
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80,
-    tries: int = 4, shard_size: int = 2048,
+    shard_size: int = 256,
 ) -> DataFrame:
     """For every row of ``df``: ``(doc, tag, n, lead)``, its number of shingles and the first ``(doc, tag)`` of its component.
 
@@ -215,31 +261,36 @@ def near_duplicates(
     linked with nothing, not even its like.  A row without an id has ``doc``
     2**63 - 1 and so leads only rows of that kind.
     """
-    shared_dir(df.sparkSession)
-    similarity = percent / 100
-    rows = sketched(df, id_col, text_col, shingle_words).checkpoint()
+    folder, similarity = new_output_dir(df.sparkSession, "minhash"), percent / 100
+
+    def saved(name: str, table: DataFrame) -> DataFrame:
+        """``table`` written and read again: its size is known then, so that Spark broadcasts it only if it is small."""
+        table.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    rows = saved("rows", sketched(df, id_col, text_col, shingle_words))
     lead = F.min(F.struct("doc", "tag")).alias("lead")
     nodes = rows.where("n > 0").groupBy("node").agg(lead, F.first("sketch").alias("sketch"))
-    nodes = nodes.select("node", "lead.*", "sketch").checkpoint()
-    texts = own_rows(df, id_col, text_col)
+    nodes = saved("nodes", nodes.select("node", "lead.*", "sketch"))
 
     keyed = band_keys(nodes)
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
-    keyed = keyed.join(shared.select("key", "least"), "key").checkpoint()
+    keyed = saved("buckets", keyed.join(shared.select("key", "least"), "key"))
     stars = keyed.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirmed(verified(stars, nodes, similarity).checkpoint(), nodes, texts, shingle_words, percent).checkpoint()
-    keyed = keyed.select("key", "node")
-    roots = components(links)
-    while True:
-        pairs = open_pairs(keyed, nodes, roots, similarity, tries, shard_size).checkpoint()
-        state = pairs.agg(F.count("*").alias("n"), F.max("more").alias("more")).first()
-        if state.n:
-            new = confirmed(pairs.select("a", "b"), nodes, texts, shingle_words, percent)
-            links = links.unionByName(new).checkpoint()
-            roots = components(links)
-        if not state.more:
-            break
-        tries *= 16
+    wanted = saved("wanted", keyed.select("node").distinct().join(nodes.select("node", "doc", "tag"), "node"))
+    texts = own_rows(df, id_col, text_col).join(wanted, ["doc", "tag"]).select("node", "text").dropDuplicates(["node"])
+    texts = saved("texts", texts)
+
+    links = confirmed(saved("stars", verified(stars, nodes, similarity)), texts, shingle_words, percent)
+    links = saved("links", links)
+    roots = saved("roots", components(links))
+
+    possible = saved("possible", possible_links(keyed.select("key", "node"), nodes, roots, similarity, shard_size))
+    clusters = saved("clusters", components(possible)).toDF("root", "cluster")
+    members = wanted.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    members = saved("members", members.join(clusters, "root").select("cluster", "node", "root"))
+    exact = saved("exact", exact_links(members, texts, shingle_words, percent, shard_size))
+    roots = components(links.unionByName(exact))
 
     linked = nodes.join(roots, "node").select("node", "root", F.struct("doc", "tag").alias("lead"))
     first = linked.groupBy("root").agg(F.min("lead").alias("first"))

@@ -41,7 +41,7 @@ def made_up(seed: int) -> list[tuple]:
     return [*rows, *((i, t, "x") for i, t in odd), (2, texts[2], "x"), (2, texts[9], "x"), (907, texts[4].upper(), None)]
 
 
-@pytest.mark.parametrize(("seed", "size", "options"), [(1, 2, {}), (2, 5, {"tries": 1, "shard_size": 4}), (3, 1, {"tries": 1})])
+@pytest.mark.parametrize(("seed", "size", "options"), [(1, 2, {}), (2, 5, {"shard_size": 4}), (3, 1, {"shard_size": 2})])
 def test_components_equal_all_pairs(spark, seed, size, options):
     data = made_up(seed)
     found = minhash.near_duplicates(spark.createDataFrame(data, SCHEMA), shingle_words=size, **options).collect()
@@ -49,12 +49,12 @@ def test_components_equal_all_pairs(spark, seed, size, options):
     assert sorted((r.doc, r.n, r.lead.doc) for r in found) == sorted(want)
 
 
-def test_pairs_of_two_components_are_tried_until_one_holds(spark):
-    """Few pairs a round, in small shards, still join components whose most alike pairs are refuted."""
+def test_components_near_the_limit(spark):
+    """Texts that all are about as similar as the limit, in shards smaller than their cluster."""
     base = [f"a{i}" for i in range(100)]
     texts = [" ".join(base[:i] + [f"b{i}{j}" for j in range(8)] + base[i + 8 :]) for i in range(0, 92, 4)]
     data = [(i, t, None) for i, t in enumerate(texts)]
-    found = minhash.near_duplicates(spark.createDataFrame(data, SCHEMA), shingle_words=1, tries=1, shard_size=3).collect()
+    found = minhash.near_duplicates(spark.createDataFrame(data, SCHEMA), shingle_words=1, shard_size=3).collect()
     assert sorted((r.doc, r.lead.doc) for r in found) == [(row[0], lead) for row, lead in zip(data, leads(data, 1), strict=True)]
 
 

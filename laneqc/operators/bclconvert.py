@@ -230,6 +230,27 @@ def index_hopping(hopping: DataFrame, threshold: float = 0.05) -> DataFrame:
     )
 
 
+def project_cross_talk(hopping: DataFrame, projects: DataFrame) -> DataFrame:
+    """Hopped pairs and their reads by the projects that own the first and the second index.
+
+    An index belongs to the projects of all samples that have an expected pair
+    with it in the folder and lane, 'UNKNOWN' without any.  ``projects`` gives
+    the projects of a folder's samples.  A pair counts once in each
+    combination of its projects.
+    """
+    rows = hopping.dropDuplicates()
+    expected = rows.where("SampleID IS NOT NULL").withColumnRenamed("SampleID", "Sample_ID")
+    owned = expected.join(projects, ["run_folder", "Sample_ID"], "left").withColumn(
+        "Sample_Project", F.coalesce("Sample_Project", F.lit("UNKNOWN")))
+    pairs = rows.where("SampleID IS NULL AND (PctOfHoppedReads IS NULL OR PctOfHoppedReads > 0)")
+    pairs = pairs.groupBy("run_folder", "Lane", "index", "index2").agg(sum0("NumReads").alias("Reads"))
+    for side, name in (("index", "Project_i7"), ("index2", "Project_i5")):
+        owners = owned.select("run_folder", "Lane", side, F.col("Sample_Project").alias(name)).distinct()
+        pairs = pairs.join(owners, ["run_folder", "Lane", side], "left")
+    unknown = [F.coalesce(c, F.lit("UNKNOWN")).alias(c) for c in ("Project_i7", "Project_i5")]
+    return pairs.groupBy("run_folder", "Lane", *unknown).agg(F.count(F.lit(1)).alias("N_pairs"), sum0("Reads").alias("Reads"))
+
+
 def hop_matrix(hopped: DataFrame) -> DataFrame:
     """Hopped reads per folder, lane and 'index-index2' label (long form)."""
     return (

@@ -64,6 +64,12 @@ def run_projects(sheet_rows: DataFrame, run_folders: DataFrame) -> DataFrame:
     )
 
 
+def sample_projects(sheet_rows: DataFrame) -> DataFrame:
+    """Distinct non-empty projects that the sheets of an output folder give each sample id."""
+    rows = sheet_rows.where("Sample_ID <> '' AND Sample_Project <> ''")
+    return rows.select("run_folder", "Sample_ID", "Sample_Project").distinct()
+
+
 def join_project(summary: DataFrame, projects: DataFrame) -> DataFrame:
     """Attach each sample's project(s); a sample under two projects gives two rows, no match one null row."""
     return summary.join(projects, ["RunId", "Sample_ID"], "left").select(*JOINED_COLUMNS)

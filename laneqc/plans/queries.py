@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from laneqc.operators import bclconvert as bcl
 from laneqc.operators import facility as fac
 from laneqc.operators import hamming as ham
+from laneqc.operators import lane_versions
 from laneqc.operators import projects as proj
 from laneqc.operators import stats as st
+from laneqc.operators import undetermined
 from laneqc.functions.sequence import dual_barcode, reverse_complement
 from laneqc.plans import bronze, reports
 from laneqc.plans.frames import ReportFrames, StatsFrames
@@ -475,6 +477,50 @@ def index_orientation_check(spark: SparkSession, root: str) -> DataFrame:
     return fac.index_orientation_check(samples, st.unknown_sum(st.extract_unknown(cat.stats_files())))
 
 
+def undetermined_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder and lane, unknown barcodes and reads by their cause: reversed, swapped or misplaced indexes, no signal."""
+    cat = Catalog(spark, root)
+    stats = cat.stats_files([
+        "file_path", "run_folder", "UnknownBarcodes", "ConversionResults.LaneNumber",
+        "ConversionResults.DemuxResults.SampleId", "ConversionResults.DemuxResults.IndexMetrics.IndexSequence",
+    ])
+    return undetermined.undetermined_diagnosis(
+        undetermined.unknown_barcodes(stats, cat.top_unknown_barcodes()), undetermined.listed_indexes(stats, cat.demux_stats()))
+
+
+def samplesheet_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of every sample sheet; writes the rows of sound sheets and sets the others aside."""
+    return reports.validate_sheets(spark, Catalog(spark, root).sample_sheets(), new_output_dir(spark, "sheet_validation"))
+
+
+def project_cross_talk(spark: SparkSession, root: str) -> DataFrame:
+    """Reads that index hopping may have carried between projects, per folder and lane."""
+    f = _reports(spark, root)
+    return bcl.project_cross_talk(f.hopping, proj.sample_projects(f.sheet_rows))
+
+
+def _lane_versions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The folders that hold each lane, and the reads of each folder's samples."""
+    cat = Catalog(spark, root)
+    stats = cat.stats_files([
+        "file_path", "run_folder", "file_mtime", "RunId", *(f"ConversionResults.{field}" for field in st.LANE_FIELDS),
+        "ConversionResults.DemuxResults.SampleId", "ConversionResults.DemuxResults.NumberReads",
+        "ConversionResults.Undetermined.NumberReads",
+    ])
+    return lane_versions.lane_folders(stats, cat.demux_stats()), lane_versions.lane_samples(stats, cat.demux_stats())
+
+
+def redemux_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Reads per sample before and after a lane was demultiplexed again."""
+    return lane_versions.redemux_comparison(*_lane_versions(spark, root))
+
+
+def project_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Per project over the facility: runs, samples, reads and samples with few reads, each lane counted once."""
+    sheet_rows = parse_sheets_v2(Catalog(spark, root).sample_sheets())
+    return lane_versions.project_delivery(*_lane_versions(spark, root), proj.sample_projects(sheet_rows))
+
+
 def unknown_barcode_recurrence(spark: SparkSession, root: str) -> DataFrame:
     """Unknown barcodes seen in two or more runs, with run count and reads."""
     cat = Catalog(spark, root)

@@ -5,6 +5,8 @@
   the report's other tables are written as Parquet.
 * ``stats_run_documents`` — the same payloads folded into one JSON document
   per run, never overwriting a document that already exists.
+* ``validate_sheets`` — sample sheets before demultiplexing: the rows of sound
+  sheets are written, sheets with problems are set aside.
 * ``bclconvert_report`` — newer runs: the four CSV reports, sample sheet and
   index summary of every output folder in; the known-sample table and the
   other report tables out.
@@ -22,6 +24,7 @@ from laneqc.operators import bclconvert as bcl
 from laneqc.operators import hamming as ham
 from laneqc.operators import projects as proj
 from laneqc.operators import stats as st
+from laneqc.operators.sheet_checks import sheet_problems
 from laneqc.plans.frames import ReportFrames, StatsFrames
 from laneqc.schemas import (
     DEMUX_STATS_COLUMNS,
@@ -30,6 +33,7 @@ from laneqc.schemas import (
     TOP_UNKNOWN_COLUMNS,
 )
 from laneqc.session import new_output_dir
+from laneqc.sources.samplesheet import parse_sheets_v2, sheet_columns
 from laneqc.sources.tables import require_columns
 from laneqc.sources.text_reports import check_manifest_paths, manifest_lines
 
@@ -229,6 +233,21 @@ def stats_run_documents(
     return spark.read.parquet(out_dir).select("run_name", "samplesheet_tag", "document")
 
 
+def validate_sheets(spark: SparkSession, sheets: DataFrame, out_dir: str) -> DataFrame:
+    """Check every sample sheet; returns the problems found.
+
+    Writes them as ``problems``, the data rows of sheets without any as
+    ``accepted_rows``, and the whole text of all others as ``held_back``.
+    """
+    rows = parse_sheets_v2(sheets)
+    _write(sheet_problems(rows), f"{out_dir}/problems")
+    problems = spark.read.parquet(f"{out_dir}/problems")
+    bad = problems.select("sheet_path").distinct()
+    _write(sheet_columns(rows).join(bad, "sheet_path", "left_anti"), f"{out_dir}/accepted_rows", ["sheet_path"], ("row_no",))
+    _write(sheets.join(bad, "sheet_path", "left_semi"), f"{out_dir}/held_back")
+    return problems
+
+
 def bclconvert_report(
     spark: SparkSession,
     frames: ReportFrames,
@@ -268,7 +287,8 @@ def bclconvert_report(
     samples = proj.aligned_distribution(bcl.known_only(merged), ["run_folder", "Lane"], "SampleID", "Reads")
     _write(samples, f"{out_dir}/sample_distribution")
     _write(bcl.undetermined_table(frames.top_unknown()), f"{out_dir}/undetermined_table", ["run_folder"], ("Lane", "Rank"))
-    _write(bcl.chart_undetermined_index(frames.top_unknown()), f"{out_dir}/undetermined_chart")
+    top = spark.read.parquet(f"{out_dir}/undetermined_table")
+    _write(bcl.chart_undetermined_index(top), f"{out_dir}/undetermined_chart")
     hopped = bcl.index_hopping(frames.hopping, hop_threshold)
     _write(hopped, f"{out_dir}/index_hopping")
     hops = bcl.hop_matrix(spark.read.parquet(f"{out_dir}/index_hopping"))

@@ -370,3 +370,27 @@ def test_every_manifest_pair_is_a_report_of_its_own(spark, tmp_path):
     ]
     failed = spark.read.parquet(str(tmp_path / "r" / "failed_batches"))
     assert sorted((r.Batch, r.missing) for r in failed.collect()) == [("/m/3", ["/f/none"]), ("/m/4", None)]
+
+
+def test_a_report_that_changes_back_is_loaded_again(spark, tmp_path):
+    out, before = str(tmp_path / "reports"), [{"run_folder": "/f/a", "Lane": 1, "index": i} for i in ("AC", "GT")]
+    for rows in (before, before[:1], before, before):
+        bronze.ingest_reports(spark, *reports_of(spark, rows), out)
+        assert rows_of(spark.read.parquet(f"{out}/index_hopping_counts"), ["index"]) == [(r["index"],) for r in rows]
+
+
+def test_a_load_that_stopped_half_way_is_repeated(spark, tmp_path, monkeypatch):
+    out, before = str(tmp_path / "reports"), [{"run_folder": "/f/a", "Lane": 1, "index": i} for i in ("AC", "GT")]
+    bronze.ingest_reports(spark, *reports_of(spark, before), out)
+    write = bronze._write_partitions
+
+    def stop(df, path, key):
+        write(df, path, key)
+        if path.endswith("index_hopping_counts"):
+            raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(bronze, "_write_partitions", stop)
+        bronze.ingest_reports(spark, *reports_of(spark, before[:1]), out)
+    bronze.ingest_reports(spark, *reports_of(spark, before), out)
+    assert spark.read.parquet(f"{out}/index_hopping_counts").count() == 2

@@ -29,6 +29,8 @@ from laneqc.session import shared_dir
 
 #: How the vocabulary parts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A token of its own wherever it stands in a text; it follows the merged ones in the vocabulary.
+SPECIAL = "<|endoftext|>"
 END = 0
 SLICE = 2 << 20
 SALTS = 256
@@ -39,9 +41,12 @@ def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer of a rank file (lines of a token in base 64 and its id), and the bytes of each token."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    special = max(ranks.values()) + 1
+    sizes = np.zeros(special + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    sizes[special] = len(SPECIAL)
+    name = os.path.basename(path)
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: special}), sizes
 
 
 def _parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -72,10 +77,10 @@ def tokenize(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarr
     order = np.argsort(alone, kind="stable")
     rest = int(len(order) - alone.sum())
     raw = [data[a:b].tobytes() for a, b in zip(first[example[order]].tolist(), last[example[order]].tolist(), strict=True)]
-    flat = np.array(tokenizer.encode_ordinary(b"".join(raw[:rest]).decode()), np.uint32)
+    flat = np.array(tokenizer.encode(b"".join(raw[:rest]).decode(), allowed_special="all"), np.uint32)
     ends = np.append(0, np.cumsum([len(x) for x in raw[:rest]], dtype=np.int64))
     size = np.diff(np.searchsorted(np.append(0, np.cumsum(sizes[flat])), ends))
-    single = [tokenizer.encode_ordinary(x.decode()) for x in raw[rest:]]
+    single = [tokenizer.encode(x.decode(), allowed_special="all") for x in raw[rest:]]
     flat = np.concatenate([flat, *(np.array(x, np.uint32) for x in single)])
     size = np.append(size, [len(x) for x in single]).astype(np.int64)
     begin = np.empty(len(order), np.int64)

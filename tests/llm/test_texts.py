@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models
 
 from laneqc.llm import contamination, licences, lm, packing, quality, token_counts, toxicity, web
 
-ODD = [None, "", " \n\t ", "x", "a  b   c  d's 12é\n\n  🙂🙂 日本語  ", "word " * 3000, " lead", "<|endoftext|> it"]
+ODD = [None, "", " \n\t ", "x", "a  b   c  d's 12é\n\n  🙂🙂 日本語  ", "word " * 3000, " lead", "<|endoftext|> it", "so  <|endoftext|><|endoftext|>\n\n it <|endoftext|"]
 SCHEMA = "doc_id long, text string, score string"
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -24,7 +24,6 @@ def frame(spark, texts):
 
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     texts = ODD + [" ".join(random.Random(i).choices(["the", "Öl,", "of\n", "x1"], k=i * 7)) for i in range(40)]
     pieces = packing.pack(frame(spark, texts), f"{FOLDER}/byte_bpe_50k.tiktoken").collect()
     for i, text in enumerate(texts):

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laneqc.llm.rows import add_columns, with_text
-from laneqc.llm.words import IS_BREAK, mix, split_words
+from laneqc.llm.words import IS_BREAK, Words, mix, span_hashes, split_words
 
 #: 1 marks a position that counts.  Any one word of eight may differ, and most pairs of words.
 MASKS = ("11110000", "00001111", "11001100", "00110011", "10010110")
 FILTER_BITS = 22
+#: Seeds that more items share are looked up once for all places with the same words around.
+SHARED = 32
+#: Words compared at once.
+CELLS = 1 << 20
 OVERLAP = T.StructType().add("item", "long").add("start", "integer").add("n_words", "integer").add("matched", "integer")
 OVERLAPS = T.StructType().add("overlaps", T.ArrayType(OVERLAP))
 ARROW_OVERLAPS = pa.list_(pa.struct([("item", pa.int64()), ("start", pa.int32()), ("n_words", pa.int32()), ("matched", pa.int32())]))
@@ -69,47 +73,82 @@ class Items:
         return cls(ids, words, bounds, hashes[order], item[order], at[order], bits)
 
 
-def _best_stretch(same: np.ndarray, similarity: float, min_words: int) -> tuple[int, int, int]:
-    """Of the stretches of ``min_words`` or more, that which gains most if a match counts 1 - similarity and a miss -similarity.
+def _best_stretches(same: np.ndarray, size: np.ndarray, similarity: float, min_words: int) -> tuple[np.ndarray, ...]:
+    """Of each row's stretches of ``min_words`` or more, that which gains most if a match counts 1 - similarity and a miss -similarity.
 
-    Returns where it begins, its words and its matches.  A stretch of the
-    similarity asked for gains 0 or more, so if there is any, the best is one.
+    ``same`` says which words are equal; only the first ``size`` words of a row
+    count.  Returns where the stretches begin, their words and their matches.
+    A stretch of the similarity asked for gains 0 or more, so if there is any,
+    the best is one.
     """
-    if len(same) < min_words:
-        return 0, 0, 0
-    total = np.append(0, np.cumsum(same - similarity))
-    low = np.minimum.accumulate(total[: len(total) - min_words])
-    end = int(np.argmax(total[min_words:] - low)) + min_words
-    start = int(np.argmin(total[: end - min_words + 1]))
-    return start, end - start, int(same[start:end].sum())
+    rows = np.arange(len(same))
+    total = np.zeros((len(same), same.shape[1] + 1))
+    np.cumsum(same - similarity, axis=1, out=total[:, 1:])
+    gain = total[:, min_words:] - np.minimum.accumulate(total[:, : total.shape[1] - min_words], axis=1)
+    gain[np.arange(min_words, total.shape[1])[None] > size[:, None]] = -np.inf
+    end = gain.argmax(axis=1) + min_words
+    total[np.arange(total.shape[1])[None] > (end - min_words)[:, None]] = np.inf
+    start = total.argmin(axis=1)
+    matches = np.zeros(total.shape, np.int32)
+    np.cumsum(same, axis=1, out=matches[:, 1:])
+    return start, end - start, matches[rows, end] - matches[rows, start]
+
+
+def _alignments(hashes: np.ndarray, words: Words, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where benchmark items may lie: text, item, and the place of the item's first word (which may be outside).
+
+    A phrase that many items share may also stand in a text many times.  Each
+    of its places with the same words around is tried once only: wherever more
+    of an item follows, other words are around.
+    """
+    doc, found, longest = words.doc(), [], int(np.diff(items.bounds).max(initial=0))
+    span = len(hashes) + 2 * longest + 1
+    for mask in MASKS if len(items.seeds) else ():
+        own = seeds(hashes, mask)
+        near = np.flatnonzero(items.filter[own >> np.uint64(64 - FILTER_BITS)])
+        a, b = np.searchsorted(items.seeds, own[near], "left"), np.searchsorted(items.seeds, own[near], "right")
+        shared = np.flatnonzero(b - a > SHARED)
+        first = np.maximum(near[shared] - len(mask), words.bounds[doc[near[shared]]])
+        last = np.minimum(near[shared] + 2 * len(mask), words.bounds[doc[near[shared]] + 1])
+        around = mix(span_hashes(hashes, first, last) + mix((near[shared] - first + doc[near[shared]] * 64).astype(np.uint64)))
+        keep = b > a
+        keep[shared] = False
+        keep[shared[np.unique(around, return_index=True)[1]]] = True
+        near, a, n = near[keep], a[keep], (b - a)[keep]
+        entry = np.arange(n.sum()) + np.repeat(a - np.append(0, np.cumsum(n))[:-1], n)
+        place = np.repeat(near, n)
+        found.append((doc[place] * len(items.ids) + items.item[entry]) * span + place - items.at[entry] + longest)
+    pairs, start = np.divmod(np.unique(np.concatenate(found or [np.zeros(0, int)])), span)
+    return *np.divmod(pairs, max(len(items.ids), 1)), start - longest
 
 
 def _overlaps(texts: pa.Array, items: Items, min_words: int, similarity: float) -> list[list[dict]]:
     out: list[list[dict]] = []
     for words in split_words(texts, breaks=IS_BREAK):
-        hashes, doc = words.hashes(lower=True), words.doc()
-        hits = []
-        for mask in MASKS if len(items.seeds) else ():
-            own = seeds(hashes, mask)
-            near = np.flatnonzero(items.filter[own >> np.uint64(64 - FILTER_BITS)])
-            a, b = np.searchsorted(items.seeds, own[near], "left"), np.searchsorted(items.seeds, own[near], "right")
-            n = b - a
-            entry = np.arange(n.sum()) + np.repeat(a - np.append(0, np.cumsum(n))[:-1], n)
-            place = np.repeat(near, n)
-            hits.append(np.stack([doc[place], items.item[entry], place - items.at[entry]], axis=1))
-        best: dict[tuple[int, int], dict] = {}
-        for row, item, start in np.unique(np.concatenate(hits), axis=0).tolist() if hits else ():
-            a, b = items.bounds[item], items.bounds[item + 1]
-            lo, hi = max(start, words.bounds[row]), min(start + b - a, words.bounds[row + 1])
-            same = hashes[lo:hi] == items.words[a + lo - start : a + hi - start]
-            skip, n, matched = _best_stretch(same, similarity, min_words)
-            if matched >= similarity * n and matched > best.get((row, item), {"matched": 0})["matched"]:
-                best[row, item] = {
-                    "item": int(items.ids[item]), "start": int(lo + skip - words.bounds[row]), "n_words": n, "matched": matched,
-                }
+        hashes = words.hashes(lower=True)
+        row, item, start = _alignments(hashes, words, items)
+        lo = np.maximum(start, words.bounds[row])
+        size = np.minimum(start + np.diff(items.bounds)[item], words.bounds[row + 1]) - lo
+        enough = size >= min_words
+        row, item, start, lo, size = (x[enough] for x in (row, item, start, lo, size))
+        begin, n, matched = np.zeros((3, len(row)), int)
+        order = np.argsort(size, kind="stable")
+        while len(order):
+            # Alignments of about equal length are compared at once, as many as fit into some megabytes.
+            part = order[-max(CELLS // int(size[order[-1]]), 1) :]
+            order = order[: -len(part)]
+            at = np.minimum(np.arange(size[part[-1]])[None], size[part, None] - 1)
+            same = hashes[lo[part, None] + at] == items.words[(items.bounds[item] + lo - start)[part, None] + at]
+            begin[part], n[part], matched[part] = _best_stretches(same, size[part], similarity, min_words)
+        good = np.flatnonzero(matched >= similarity * n)
+        good = good[np.lexsort((start[good], -matched[good], item[good], row[good]))]
+        first = np.ones(len(good), bool)
+        first[1:] = (row[good][1:] != row[good][:-1]) | (item[good][1:] != item[good][:-1])
+        good = good[first]
         rows: list[list[dict]] = [[] for _ in words.counts]
-        for (row, _), found in best.items():
-            rows[row].append(found)
+        columns = (row[good], items.ids[item[good]], (lo + begin - words.bounds[row])[good], n[good], matched[good])
+        for text, *values in zip(*(c.tolist() for c in columns), strict=True):
+            rows[text].append(dict(zip(OVERLAP.names, values, strict=True)))
         out += rows
     return out
 

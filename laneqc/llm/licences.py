@@ -47,7 +47,7 @@ NOTICES = [
 ]
 
 
-#: In long texts, stretches begin and end at every n-th shared bigram, n being one in so many of those needed.
+#: In long texts, stretches begin at every n-th shared bigram, n being one in so many of those needed.
 STEPS = 50
 
 
@@ -71,39 +71,50 @@ def _strings(values: list[str]) -> Column:
     return F.split(F.lit("|".join(values)), r"\|")
 
 
-def _stretches(pairs: Column, template: Column, least: float) -> Column:
-    """Where ``pairs`` are similar enough to a template: its licence, the similarity, its gain and the place.
+def _occurrences(pairs: Column) -> Column:
+    """Each bigram with its place and the place of the same one before it (-1 if there is none)."""
+    placed = F.array_sort(F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("at"))))
+    before = lambda x: F.concat(F.array(F.lit(None).cast("struct<pair:string,at:int>")), F.slice(x, 1, F.size(x) - 1))
+    chained = F.transform(F.array(placed), lambda x: F.zip_with(x, before(x), lambda own, last: F.struct(
+        own["at"].alias("at"), F.when(own["pair"] == last["pair"], last["at"]).otherwise(-1).alias("before"), own["pair"].alias("pair"))))[0]
+    return F.array_sort(chained)
+
+
+def _stretches(places: Column, template: Column, least: float) -> Column:
+    """Where a text is similar enough to a template: its licence, the similarity, its gain and the place.
 
     The gain is what a stretch shares beyond the least similarity.  It grows
     with the length of what was recognised, so a whole text gains more than a
-    sentence of it.
+    sentence of it.  From each begin, the distinct bigrams and the shared ones
+    are counted on, bigram by bigram, and the end with the highest gain is
+    kept.  A bigram counts if the one before it lies outside the stretch.
     """
     known, need, step = template["pairs"], template["need"], template["step"]
-    places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: F.array_contains(known, F.get(pairs, i)))
+    marked = F.transform(places, lambda x: F.struct(x["at"].alias("at"), x["before"].alias("before"), F.array_contains(known, x["pair"]).alias("shared")))
+    zero = F.lit(0)
+    start = F.struct(zero.alias("common"), zero.alias("own"), F.lit(-1.0e9).alias("gain"), F.lit(0.0).alias("similarity"), F.lit(-1).alias("end"))
 
-    def around(at: Column) -> Column:
-        near = lambda i, j: F.get(at, j) - F.get(at, i) < template["longest"]
-        last = F.size(at) - 1
-        begins = F.filter(F.sequence(F.lit(0), last), lambda i: (i % step == 0) & (i + need - 1 <= last) & near(i, i + need - 1))
-        ends = lambda i: F.filter(
-            F.sequence(i + need - 1, F.least(last, i + template["longest"])), lambda j: (((j - i - need + 1) % step == 0) | (j == last)) & near(i, j)
-        )
-        return F.flatten(F.transform(begins, lambda i: F.transform(ends(i), lambda j: F.struct(F.get(at, i).alias("start"), F.get(at, j).alias("end")))))
+    def longest(marks: Column, begin: Column) -> Column:
+        def count(state: Column, x: Column) -> Column:
+            new = x["before"] < begin
+            common, own = state["common"] + (new & x["shared"]).cast("int"), state["own"] + new.cast("int")
+            gain = 2 * common - least * (own + F.size(known))
+            better = x["shared"] & (gain > state["gain"])
+            return F.struct(
+                common.alias("common"), own.alias("own"), F.when(better, gain).otherwise(state["gain"]).alias("gain"),
+                F.when(better, 2 * common / (own + F.size(known))).otherwise(state["similarity"]).alias("similarity"),
+                F.when(better, x["at"]).otherwise(state["end"]).alias("end"))
 
-    def compare(place: Column) -> Column:
-        own = F.array_distinct(F.slice(pairs, place["start"] + 1, place["end"] - place["start"] + 1))
-        return F.transform(F.array(own), lambda x: F.struct(
-            F.size(F.array_intersect(x, known)).alias("common"), (F.size(x) + F.size(known)).alias("sizes")
-        ))[0]
+        return F.aggregate(F.slice(marks, begin + 1, template["longest"]), start, count, lambda x: F.struct(
+            x["gain"].alias("gain"), x["similarity"].alias("similarity"), template["licence"].alias("licence"),
+            begin.alias("start"), x["end"].alias("end")))
 
-    def result(place: Column) -> Column:
-        return F.transform(F.array(compare(place)), lambda x: F.struct(
-            (2 * x["common"] - least * x["sizes"]).alias("gain"), (2 * x["common"] / x["sizes"]).alias("similarity"),
-            template["licence"].alias("licence"), place["start"].alias("start"), place["end"].alias("end"),
-        ))[0]
+    def around(marks: Column) -> Column:
+        at = F.transform(F.filter(marks, lambda x: x["shared"]), lambda x: x["at"])
+        begins = lambda at: F.filter(at, lambda x, i: (i % step == 0) & (F.get(at, i + need - 1) - x < template["longest"]))
+        return F.flatten(F.transform(F.array(at), lambda at: F.transform(begins(at), lambda begin: longest(marks, begin))))
 
-    found = F.flatten(F.transform(F.array(places), around))
-    return F.filter(F.transform(found, result), lambda x: x["similarity"] >= least)
+    return F.filter(F.flatten(F.transform(F.array(marked), around)), lambda x: x["similarity"] >= least)
 
 
 def licence_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
@@ -112,8 +123,9 @@ def licence_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A notice is a stretch of words with a Dice coefficient of ``least`` or more
     to a licence text or a sentence of ``NOTICES``, wherever it stands.  Where
     such stretches overlap, the one that shares most counts (the first in the
-    alphabet of equals).  ``similarity`` is the highest; that of long texts is
-    exact to about one part in ``STEPS``.  Texts without notices, null and empty
+    alphabet of equals).  ``similarity`` is the highest; for long texts, whose
+    stretches begin at some of their bigrams only, it is exact to less than
+    one part in ``STEPS``.  Texts without notices, null and empty
     ones give no row; rows of equal id count together.
     """
     spark = df.sparkSession
@@ -132,14 +144,19 @@ def licence_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Exploded from an array of one, the bigrams are made once; an inner explode would make its array again to see whether it is empty.
     texts = df.select(id_col, F.explode_outer(F.array(bigrams(F.col(text_col)))).alias("pairs")).where(F.arrays_overlap("pairs", _strings(sorted(anchors))))
     near = F.filter(F.array(*known), lambda t: (F.size("pairs") >= t["need"]) & (F.size(F.array_intersect(t["pairs"], F.col("pairs"))) >= t["need"]))
-    stretches = F.flatten(F.transform(near, lambda t: _stretches(F.col("pairs"), t, least)))
+    texts = texts.withColumn("near", near).where("size(near) > 0")
+    texts = texts.select(id_col, "near", F.explode_outer(F.array(_occurrences(F.col("pairs")))).alias("places"))
+    stretches = F.flatten(F.transform("near", lambda t: _stretches(F.col("places"), t, least)))
     # The highest gain first, then the first name and place.
     ranked = F.array_sort(F.transform(stretches, lambda x: F.struct(
         (-F.round(x["gain"], 6)).alias("rank"), (-x["similarity"]).alias("unlike"), x["licence"].alias("licence"), x["start"].alias("start"), x["end"].alias("end")
     )))
     none = F.array().cast("array<struct<rank:double,unlike:double,licence:string,start:int,end:int>>")
+    size = lambda x: x["end"] - x["start"] + 1
+    shared = lambda a, b: F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"]) + 1
+    # A long text may seem to begin some words early, in the one before it.
     apart = F.aggregate(ranked, none, lambda kept, x: F.when(
-        F.exists(kept, lambda k: (k["start"] <= x["end"]) & (x["start"] <= k["end"])), kept
+        F.exists(kept, lambda k: STEPS * shared(k, x) > F.least(size(k), size(x))), kept
     ).otherwise(F.concat(kept, F.array(x))))
     found = texts.select(id_col, F.explode_outer(apart).alias("best")).where("best is not null")
     return found.groupBy(id_col, F.col("best.licence").alias("licence")).agg(

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -116,6 +117,15 @@ def test_licences_are_found_inside_sentences_and_across_lines(spark):
     assert names == [{name} - {None} for name in texts.values()]
 
 
+def test_all_licence_texts_in_one_document(spark):
+    whole = dict(licences.templates()[len(licences.NOTICES):])
+    start = time.monotonic()
+    found = licences.licence_notices(frame(spark, ["\n".join(whole.values()), "\n\n".join([whole["MIT"]] * 3)])).collect()
+    assert time.monotonic() - start < 90  # comparing all places took longer for two of them
+    assert {r.licence: r.n_notices for r in found if r.doc_id == 0 and r.licence in whole} == dict.fromkeys(whole, 1)
+    assert [(r.licence, r.similarity, r.n_notices) for r in found if r.doc_id == 1] == [("MIT", 1.0, 3)]
+
+
 def test_probabilities_of_all_tokens_add_up_to_one(spark):
     training = spark.createDataFrame([("a b a c",), ("b a d e f",), (None,)], "text string")
     # Texts of one word: with P(word) * P(end) for each, unknown words of every class included.

@@ -99,7 +99,7 @@ def own_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def band_keys(nodes: DataFrame) -> DataFrame:
-    """A row ``(key, node)`` for each band of each node."""
+    """A row ``(key, node)`` for each band of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +116,7 @@ def agreeing(similarity: float) -> int:
     return int(n * similarity - 6 * np.sqrt(n * similarity * (1 - similarity)))
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+def verified(pairs: DataFrame, minima: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose minima agree often enough for the similarity."""
     least = agreeing(similarity)
 
@@ -126,7 +126,6 @@ def verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame
                 same = np.count_nonzero(as_rows(batch.column(2)) == as_rows(batch.column(3)), axis=1)
                 yield batch.select(["a", "b"]).filter(pa.array(same >= least))
 
-    minima = nodes.select("node", F.expr(f"substring(sketch, {8 * BANDS + 1}, {BANDS * ROWS})").alias("minima"))
     out = pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
     return out.select("a", "b", "minima_a", "minima_b").mapInArrow(run, "a long, b long")
 
@@ -180,7 +179,7 @@ def sharded(rows: DataFrame, group: str, size: int) -> DataFrame:
         group, "shard", *rows.drop(group).columns)
 
 
-def possible_links(keyed: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float, shard_size: int) -> DataFrame:
+def possible_links(keyed: DataFrame, minima: DataFrame, roots: DataFrame, similarity: float, shard_size: int) -> DataFrame:
     """Pairs of roots ``(a, b)`` that connect whatever components similar minima connect."""
     least = agreeing(similarity)
 
@@ -204,8 +203,7 @@ def possible_links(keyed: DataFrame, nodes: DataFrame, roots: DataFrame, similar
             yield pa.RecordBatch.from_arrays([pa.array(root[joined]), pa.array(root[label][joined])], ["a", "b"])
 
     rows = keyed.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    minima = F.expr(f"substring(sketch, {8 * BANDS + 1}, {BANDS * ROWS})")
-    rows = sharded(rows, "key", shard_size).join(nodes.select("node", minima.alias("minima")), "node")
+    rows = sharded(rows, "key", shard_size).join(minima, "node")
     rows = rows.select("key", "shard", "root", "minima").repartition("key", "shard").sortWithinPartitions("key", "shard")
     return rows.mapInArrow(search, "a long, b long").distinct()
 
@@ -249,6 +247,11 @@ def exact_links(members: DataFrame, texts: DataFrame, size: int, percent: int, s
     return rows.repartition("cluster", "shard").sortWithinPartitions("cluster", "shard").mapInArrow(search, "a long, b long").distinct()
 
 
+def one_each(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rows`` with one row for each node; only tables with repeated rows have more, and only these are shuffled."""
+    return rows if rows.count() == nodes.count() else rows.dropDuplicates(["node"])
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80,
     shard_size: int = 256,
@@ -269,23 +272,25 @@ def near_duplicates(
         return df.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     rows = saved("rows", sketched(df, id_col, text_col, shingle_words))
-    lead = F.min(F.struct("doc", "tag")).alias("lead")
-    nodes = rows.where("n > 0").groupBy("node").agg(lead, F.first("sketch").alias("sketch"))
-    nodes = saved("nodes", nodes.select("node", "lead.*", "sketch"))
+    full = rows.where("n > 0")
+    nodes = saved("nodes", full.groupBy("node").agg(F.min(F.struct("doc", "tag")).alias("lead")).select("node", "lead.*"))
 
-    keyed = band_keys(nodes)
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
-    keyed = saved("buckets", keyed.join(shared.select("key", "least"), "key"))
+    keyed = band_keys(full)
+    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    keyed = saved("buckets", keyed.join(saved("shared", shared.select("key", "least")), "key").distinct())
     stars = keyed.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    wanted = saved("wanted", keyed.select("node").distinct().join(nodes.select("node", "doc", "tag"), "node"))
-    texts = own_rows(df, id_col, text_col).join(wanted, ["doc", "tag"]).select("node", "text").dropDuplicates(["node"])
-    texts = saved("texts", texts)
-
-    links = confirmed(saved("stars", verified(stars, nodes, similarity)), texts, shingle_words, percent)
+    # From here on, only sets that share a bucket with another one are needed.
+    wanted = saved("wanted", keyed.select("node").distinct().join(nodes, "node"))
+    minima = F.expr(f"substring(sketch, {8 * BANDS + 1}, {BANDS * ROWS})").alias("minima")
+    minima, texts = (
+        one_each(saved(name, table.join(wanted.select("node", "doc", "tag"), ["doc", "tag"]).select("node", value)), wanted)
+        for name, table, value in (("minima", full.drop("node"), minima), ("texts", own_rows(df, id_col, text_col), "text")))
+
+    links = confirmed(saved("stars", verified(stars, minima, similarity)), texts, shingle_words, percent)
     links = saved("links", links)
     roots = saved("roots", components(links))
 
-    possible = saved("possible", possible_links(keyed.select("key", "node"), nodes, roots, similarity, shard_size))
+    possible = saved("possible", possible_links(keyed.select("key", "node"), minima, roots, similarity, shard_size))
     clusters = saved("clusters", components(possible)).toDF("root", "cluster")
     members = wanted.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     members = saved("members", members.join(clusters, "root").select("cluster", "node", "root"))

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter
@@ -159,6 +160,35 @@ def test_quality_rejects_other_writing(spark):
     assert len(kept) >= 57 and not kept & {60, 61, 62, 63}
 
 
+def test_quality_counts_equal_a_plain_version(spark):
+    # Made-up texts with repeated lines and words, symbols and other scripts.
+    rng = random.Random(6)
+    texts = ODD + ["".join(rng.choices(["a b c", "é", "#", "\n", " ", "word", "日本", "<|", "\t"], k=rng.randint(0, 300))) for _ in range(60)]
+
+    def plain(text: str) -> tuple:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        times = Counter(runs)
+        covered = {i + k for i, run in enumerate(runs) if times[run] > 1 for k in range(3)}
+        failed = len(words) < 50 or 100 * len(covered) > 50 * len(words)
+        symbols = len(re.findall(r"[#*$%&|<>]", text))
+        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+
+    found = {r.doc_id: r for r in quality.measure(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert tuple(found[i][c] for c in (*quality.COUNTS, "base_failed")) == plain(text or "")
+
+
+def test_quality_keeps_columns_of_clashing_names(spark):
+    names = ["doc_id", "text", "lang", "language", "part", "middle", "spread", "own_0", "Kept"]
+    docs = spark.createDataFrame([(1, "word", None, "a", "b", "c", "d", "e", "f")], "doc_id long, " + ", ".join(f"{n} string" for n in names[1:]))
+    judged = quality.judge(docs)
+    assert judged.columns[:7] == ["doc_id", "lang", "language", "part", "middle", "spread", "own_0"]
+    assert judged.first()[:7] == (1, None, "a", "b", "c", "d", "e")
+    assert not judged.first()["kept"]
+
+
 def test_kneser_ney_probabilities_add_up_to_one(spark):
     model = quality.fit(spark.createDataFrame([("the cat sat on the mat and then that hat " * 1 + " ".join(f"the{i}" for i in range(60)),)], "text string"))
     context = int.from_bytes(b" the", "big") << 8

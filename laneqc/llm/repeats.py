@@ -1,9 +1,10 @@
-"""Substring de-duplication with prefix-partitioned suffix trees.
+"""Substring de-duplication by sorted suffixes.
 
 A suffix is a word position together with the words that follow it in its
-document.  Two suffixes that agree on their first ``min_words`` words meet in
-an internal node of that depth; such a node is a repeat, and every one of its
-suffixes except the earliest marks words that an earlier place already holds.
+document, here cut after ``min_words`` words.  Suffixes that are equal up to
+there form a node, as they would at that depth of a suffix tree; every one of
+them except the earliest marks words that an earlier place already holds.  No
+tree is built, since longer common prefixes would not change what is removed.
 
 1. *Screen.*  Any window of ``min_words`` words has an anchor, the smallest
    hash among its runs of ``min_words // 2`` words.  Equal windows have equal
@@ -13,9 +14,9 @@ suffixes except the earliest marks words that an earlier place already holds.
 2. *Partition.*  The remaining suffixes are range-partitioned by their leading
    words.  Spark picks the bounds from the data, so a partition covers
    prefixes of whatever length makes the partitions even.
-3. *Tree.*  Each partition holds its suffixes in order, and the common prefix
-   of neighbours gives the internal nodes (the array form of a suffix tree).
-   It is read as a stream, so a node of any size needs no memory of its own.
+3. *Nodes.*  Each partition holds its suffixes in order, so those of a node
+   are neighbours.  They are read as a stream, so a node of any size needs no
+   memory of its own.
 
 A suffix carries four 32-bit hashes of consecutive blocks of its first
 ``min_words`` words, 128 bits in all, instead of the words.  Of equal windows

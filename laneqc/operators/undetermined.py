@@ -20,7 +20,7 @@ LISTED, LISTED_ELSEWHERE = "listed", "other lane"
 CAUSES = (LISTED, "i5 reversed", "i7 reversed", "both reversed", "swapped", LISTED_ELSEWHERE, "no signal", "unexplained")
 
 
-def _sides(barcode: str, separator: str) -> list[F.Column]:
+def index_sides(barcode: str, separator: str) -> list[F.Column]:
     """First and second side of a barcode; a missing second side is ''."""
     first = F.substring_index(barcode, separator, 1)
     return [first.alias("i7"), F.expr(f"substring({barcode}, length(substring_index({barcode}, '{separator}', 1)) + 2)").alias("i5")]
@@ -29,7 +29,7 @@ def _sides(barcode: str, separator: str) -> list[F.Column]:
 def unknown_barcodes(stats: DataFrame, unknown: DataFrame) -> DataFrame:
     """Reads per folder, lane and unknown barcode ``(i7, i5)`` of both software generations."""
     older = st.extract_unknown(stats.withColumn("RunId", F.col("run_folder"))).select(
-        F.col("RunId").alias("run_folder"), "Lane", *_sides("Barcode", "+"), "Reads")
+        F.col("RunId").alias("run_folder"), "Lane", *index_sides("Barcode", "+"), "Reads")
     newer = unknown.dropDuplicates().select(
         "run_folder", "Lane", F.col("index").alias("i7"), F.coalesce("index2", F.lit("")).alias("i5"), F.col("NumReads").alias("Reads"))
     return older.unionByName(newer).groupBy("run_folder", "Lane", "i7", "i5").agg(sum0("Reads").alias("Reads"))
@@ -38,8 +38,8 @@ def unknown_barcodes(stats: DataFrame, unknown: DataFrame) -> DataFrame:
 def listed_indexes(stats: DataFrame, demux: DataFrame) -> DataFrame:
     """Distinct sample indexes ``(i7, i5)`` per folder and lane of both software generations."""
     older = st.sample_indexes(stats.withColumn("RunId", F.col("run_folder"))).where("Index_seq != ''").select(
-        F.col("RunId").alias("run_folder"), "Lane", *_sides("Index_seq", "+"))
-    newer = demux.where("IndexSequence != ''").select("run_folder", "Lane", *_sides("IndexSequence", "-"))
+        F.col("RunId").alias("run_folder"), "Lane", *index_sides("Index_seq", "+"))
+    newer = demux.where("IndexSequence != ''").select("run_folder", "Lane", *index_sides("IndexSequence", "-"))
     return older.unionByName(newer).distinct()
 
 

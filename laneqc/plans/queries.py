@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from laneqc.operators import bclconvert as bcl
 from laneqc.operators import facility as fac
 from laneqc.operators import hamming as ham
-from laneqc.operators import lane_versions
+from laneqc.operators import instruments, lane_versions, mismatches
 from laneqc.operators import projects as proj
+from laneqc.operators import sheet_corrections
 from laneqc.operators import stats as st
 from laneqc.operators import undetermined
 from laneqc.functions.sequence import dual_barcode, reverse_complement
@@ -477,15 +478,39 @@ def index_orientation_check(spark: SparkSession, root: str) -> DataFrame:
     return fac.index_orientation_check(samples, st.unknown_sum(st.extract_unknown(cat.stats_files())))
 
 
-def undetermined_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    """Per folder and lane, unknown barcodes and reads by their cause: reversed, swapped or misplaced indexes, no signal."""
+def _indexes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Unknown barcodes and sample indexes of every folder and lane, over both software generations."""
     cat = Catalog(spark, root)
     stats = cat.stats_files([
         "file_path", "run_folder", "UnknownBarcodes", "ConversionResults.LaneNumber",
         "ConversionResults.DemuxResults.SampleId", "ConversionResults.DemuxResults.IndexMetrics.IndexSequence",
     ])
-    return undetermined.undetermined_diagnosis(
-        undetermined.unknown_barcodes(stats, cat.top_unknown_barcodes()), undetermined.listed_indexes(stats, cat.demux_stats()))
+    return undetermined.unknown_barcodes(stats, cat.top_unknown_barcodes()), undetermined.listed_indexes(stats, cat.demux_stats())
+
+
+def undetermined_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder and lane, unknown barcodes and reads by their cause: reversed, swapped or misplaced indexes, no signal."""
+    return undetermined.undetermined_diagnosis(*_indexes(spark, root))
+
+
+def mismatch_setting_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder, lane and mismatch setting: unknown reads gained, reads left ambiguous, indexes that would collide."""
+    return mismatches.mismatch_setting_gain(*_indexes(spark, root))
+
+
+def corrected_sample_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Sample sheets with reversed or swapped indexes put right; also writes each one as a text file."""
+    cat = Catalog(spark, root)
+    stats = cat.stats_files([
+        "file_path", "run_folder", "file_mtime", "RunId", *(f"ConversionResults.{field}" for field in st.LANE_FIELDS),
+        "ConversionResults.DemuxResults.SampleId", "ConversionResults.DemuxResults.NumberReads",
+        "ConversionResults.DemuxResults.IndexMetrics.IndexSequence",
+    ])
+    corrections = sheet_corrections.index_corrections(
+        sheet_corrections.index_reads(stats, cat.demux_stats()), _indexes(spark, root)[0])
+    sheets = sheet_corrections.corrected_sheets(
+        cat.sample_sheets(), corrections, lane_versions.lane_folders(stats, cat.demux_stats()))
+    return reports.write_sheets(spark, sheets, new_output_dir(spark, "corrected_sheets"))
 
 
 def samplesheet_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -521,6 +546,40 @@ def project_delivery(spark: SparkSession, root: str) -> DataFrame:
     return lane_versions.project_delivery(*_lane_versions(spark, root), proj.sample_projects(sheet_rows))
 
 
+def run_carryover(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, unknown reads whose barcodes were sample indexes of the run before on the same instrument."""
+    return instruments.run_carryover(_lane_versions(spark, root)[0], *_indexes(spark, root))
+
+
+def instrument_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's Q30 share against the runs before it on the same instrument."""
+    cat = Catalog(spark, root)
+    stats = cat.stats_files([
+        "file_path", "RunId", "ConversionResults.LaneNumber", "ConversionResults.DemuxResults.SampleId",
+        "ConversionResults.DemuxResults.Yield", "ConversionResults.DemuxResults.ReadMetrics.YieldQ30",
+    ])
+    return instruments.instrument_drift(instruments.run_quality(stats, cat.quality_metrics()))
+
+
+def report_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per output folder, the report inputs that are missing or the time at which it became ready.
+
+    Reads the input tables as streams and continues where an earlier run stopped.
+    """
+    from laneqc.streaming import readiness
+    from laneqc.streaming.lane_totals import stats_stream
+
+    cat = Catalog(spark, root)
+    folder = job_dir(spark, "report_readiness", root)
+    schema = "run_folder string, file_mtime timestamp"
+    streams = {name: stats_stream(spark, f"{cat.root}/{{{name}.parquet}}", schema) for name in readiness.INPUTS}
+    readiness.start_watching(streams, folder).awaitTermination()
+    current = readiness.current_readiness(spark, folder)
+    if current is None:
+        return spark.createDataFrame([], "run_folder string, Software string, Missing array<string>, Ready_at timestamp")
+    return current
+
+
 def unknown_barcode_recurrence(spark: SparkSession, root: str) -> DataFrame:
     """Unknown barcodes seen in two or more runs, with run count and reads."""
     cat = Catalog(spark, root)

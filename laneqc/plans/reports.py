@@ -248,6 +248,19 @@ def validate_sheets(spark: SparkSession, sheets: DataFrame, out_dir: str) -> Dat
     return problems
 
 
+def write_sheets(spark: SparkSession, sheets: DataFrame, out_dir: str) -> DataFrame:
+    """Write changed sample sheets below the new folder ``out_dir`` and return them; the original files stay as they are.
+
+    ``texts`` has one text file per sheet, in a folder named for the sheet's
+    path; a text file always ends with a line break.  ``sheets`` is the same as a table.
+    """
+    sheets.write.parquet(f"{out_dir}/sheets")
+    written = spark.read.parquet(f"{out_dir}/sheets")
+    lines = written.select("sheet_path", F.regexp_replace("content", r"\n\z", "").alias("value"))
+    lines.repartition("sheet_path").write.partitionBy("sheet_path").text(f"{out_dir}/texts")
+    return written
+
+
 def bclconvert_report(
     spark: SparkSession,
     frames: ReportFrames,

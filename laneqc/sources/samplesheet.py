@@ -53,7 +53,7 @@ def _section_rows_v2(df: DataFrame) -> DataFrame:
             "map_from_entries(transform(filter(I, r -> r.h), r -> struct(r.s, split(L[r.p], ',', -1))))",
             "H",
             "transform(filter(I, r -> NOT r.h), "
-            "r -> named_struct('fields', split(L[r.p], ',', -1), 'header', H[r.s]))",
+            "r -> named_struct('fields', split(L[r.p], ',', -1), 'header', H[r.s], 'line', r.p))",
         ) + ")"
     )
     info = (
@@ -115,7 +115,7 @@ def _section_rows_v1(df: DataFrame) -> DataFrame:
     )
 
 
-def _explode_rows(staged: DataFrame, keep: list[str]) -> DataFrame:
+def _explode_rows(staged: DataFrame, keep: list[str], places: bool = False) -> DataFrame:
     # The outer form keeps Catalyst from adding a size filter that would parse each sheet twice.
     rows = staged.select(*keep, F.posexplode_outer("data_rows").alias("k", "r")).filter(F.col("r").isNotNull())
     rows = rows.filter(
@@ -130,19 +130,26 @@ def _explode_rows(staged: DataFrame, keep: list[str]) -> DataFrame:
         cols.append(F.expr(f"if({pos} > 0, try_element_at(r.fields, {pos}), NULL)").alias(name))
     cols.append(F.expr("array_contains(r.header, 'Lane')").alias("has_lane"))
     cols.append(F.expr("array_contains(r.header, 'index2')").alias("has_index2"))
+    if places:
+        cols.append(F.col("r.line").alias("line"))
+        cols += [F.expr(f"cast(array_position(r.header, '{name}') AS int)").alias(f"{name}_at") for name in ("index", "index2")]
     return rows.select(*cols)
 
 
-def parse_sheets_v2(sheets: DataFrame, keep: tuple[str, ...] = ("sheet_path", "run_folder")) -> DataFrame:
+def parse_sheets_v2(
+    sheets: DataFrame, keep: tuple[str, ...] = ("sheet_path", "run_folder"), places: bool = False
+) -> DataFrame:
     """Data rows of every sheet by the section rules of both software generations.
 
     Returns ``keep`` columns, ``row_no`` (1-based over the sheet's rows), the
     14 known sheet columns as strings (null when the header lacks the column
     or the row is short) and ``has_lane`` / ``has_index2`` telling whether the
-    row's header carries those columns.
+    row's header carries those columns.  With ``places`` also where a row
+    stands: ``line``, the number of its line from 0, and the fields
+    ``index_at`` and ``index2_at`` of its indexes from 1 (0 without them).
     """
     staged = _section_rows_v2(sheets.select(*keep, "content"))
-    return _explode_rows(staged, list(keep))
+    return _explode_rows(staged, list(keep), places)
 
 
 def parse_sheets_v1(sheets: DataFrame, keep: tuple[str, ...] = ("sheet_path", "run_folder")) -> DataFrame:

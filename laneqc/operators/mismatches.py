@@ -10,10 +10,25 @@ from laneqc.functions.numbers import sum0
 LANE = ["run_folder", "Lane"]
 
 
-def _differences(a: str, b: str, most: int) -> str:
-    """SQL count of the positions in which two texts differ; more than ``most`` for unequal lengths."""
+#: The lowest bit of each of the 20 three-bit letters of a packed index.
+LOW_BITS = sum(1 << 3 * k for k in range(20))
+
+
+def _packed(side: str) -> F.Column:
+    """An index of up to 20 of the letters ACGTN as a number of three bits a letter; null for any other text."""
+    digits = F.concat(F.lit("0"), F.translate(side, "ACGTN", "01234"))
+    return F.when(F.col(side).rlike(r"\A[ACGTN]{0,20}\z"), F.conv(digits, 8, 10).cast("long"))
+
+
+def _differences(side: str, most: int) -> str:
+    """SQL count of the positions in which a row and index pair ``x`` differ; more than ``most`` for unequal lengths."""
+    a, b, bits = f"x.{side}", side, f"(x.p{side} ^ p{side})"
     places = f"sequence(1, greatest(length({a}), 1))"
-    return f"if(length({a}) <> length({b}), {most + 1}, size(filter({places}, p -> substr({a}, p, 1) <> substr({b}, p, 1))))"
+    return (
+        f"CASE WHEN length({a}) <> length({b}) THEN {most + 1} "
+        f"WHEN {bits} IS NOT NULL THEN bit_count(({bits} | shiftright({bits}, 1) | shiftright({bits}, 2)) & {LOW_BITS}L) "
+        f"ELSE size(filter({places}, p -> substr({a}, p, 1) <> substr({b}, p, 1))) END"
+    )
 
 
 def mismatch_setting_gain(barcodes: DataFrame, indexes: DataFrame, settings: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
@@ -27,11 +42,12 @@ def mismatch_setting_gain(barcodes: DataFrame, indexes: DataFrame, settings: tup
     """
     most = 2 * max(settings)
     indexes = indexes.where("Lane IS NOT NULL")
-    lanes = indexes.groupBy(*LANE).agg(F.collect_list(F.struct("i7", "i5")).alias("pairs"))
+    packed = {"pi7": _packed("i7"), "pi5": _packed("i5")}
+    lanes = indexes.withColumns(packed).groupBy(*LANE).agg(F.collect_list(F.struct("i7", "i5", "pi7", "pi5")).alias("pairs"))
     rows = barcodes.withColumn("listed", F.lit(False)).unionByName(indexes.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-    first, second = (_differences(f"x.{side}", side, most) for side in ("i7", "i5"))
-    near = F.expr(f"transform(filter(pairs, x -> {first} <= {most} AND {second} <= {most}), x -> greatest({first}, {second}))")
-    measured = rows.join(lanes, LANE).select(*LANE, "listed", "Reads", near.alias("near"))
+    distance = f"greatest({_differences('i7', most)}, {_differences('i5', most)})"
+    near = F.expr(f"filter(transform(pairs, x -> {distance}), d -> d <= {most})")
+    measured = rows.withColumns(packed).join(lanes, LANE).select(*LANE, "listed", "Reads", near.alias("near"))
     sums = []
     for m in settings:
         hits = F.expr(f"size(filter(near, d -> d <= {m}))")

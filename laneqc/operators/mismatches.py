@@ -45,7 +45,8 @@ def mismatch_setting_gain(barcodes: DataFrame, indexes: DataFrame, settings: tup
     packed = {"pi7": _packed("i7"), "pi5": _packed("i5")}
     lanes = indexes.withColumns(packed).groupBy(*LANE).agg(F.collect_list(F.struct("i7", "i5", "pi7", "pi5")).alias("pairs"))
     rows = barcodes.withColumn("listed", F.lit(False)).unionByName(indexes.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-    distance = f"greatest({_differences('i7', most)}, {_differences('i5', most)})"
+    first, second = _differences("i7", most), _differences("i5", most)
+    distance = f"if({first} > {most}, {most + 1}, greatest({first}, {second}))"  # most pairs differ enough on i7 alone
     near = F.expr(f"filter(transform(pairs, x -> {distance}), d -> d <= {most})")
     measured = rows.withColumns(packed).join(lanes, LANE).select(*LANE, "listed", "Reads", near.alias("near"))
     sums = []

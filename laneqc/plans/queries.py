@@ -22,7 +22,7 @@ from laneqc.operators import undetermined
 from laneqc.functions.sequence import dual_barcode, reverse_complement
 from laneqc.plans import bronze, reports
 from laneqc.plans.frames import ReportFrames, StatsFrames
-from laneqc.session import job_dir, new_output_dir
+from laneqc.session import job_dir, new_output_dir, session_with
 from laneqc.sources.samplesheet import header_check, parse_sheets_v1, parse_sheets_v2, sheet_columns
 from laneqc.sources.tables import Catalog
 from laneqc.sources.text_reports import check_manifest_paths, manifest_lines
@@ -327,8 +327,12 @@ def quality_metrics_combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_label(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct quality rows with their combined 'i7-i5' label."""
-    return bcl.index_labels(Catalog(spark, root).quality_metrics())
+    """Distinct quality rows with their combined 'i7-i5' label.
+
+    The columns ``index`` and ``Index`` differ in case only, and Spark writes
+    such a table only from a session that tells them apart.
+    """
+    return bcl.index_labels(Catalog(session_with(spark, {"spark.sql.caseSensitive": "true"}), root).quality_metrics())
 
 
 def quality_by_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -307,6 +307,19 @@ def reports_of(spark, hopping_rows):
     return [*(frame(spec, one) for spec in specs), frame(INDEX_HOPPING_COLUMNS, hopping_rows)]
 
 
+def test_index_labels_can_be_written(spark, tmp_path):
+    import pyarrow.dataset as ds
+
+    from laneqc.plans.queries import index_label
+
+    reports_of(spark, [])[1].write.parquet(str(tmp_path / "quality_metrics.parquet"))
+    index_label(spark, str(tmp_path)).write.parquet(str(tmp_path / "labels"))
+    written = ds.dataset(str(tmp_path / "labels")).to_table()
+    assert written.column_names == ["run_folder", "Lane", "SampleID", "ReadNumber", "index", "index2", "Index"]
+    assert written.num_rows == 2
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_report_rows_that_arrive_late_are_loaded(spark, tmp_path):
     out, cols = str(tmp_path / "reports"), ["run_folder", "n_demux", "n_quality", "n_unknown", "n_hopping"]
     first = bronze.ingest_reports(spark, *reports_of(spark, []), out)

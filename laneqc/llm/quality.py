@@ -2,11 +2,10 @@
 
 The model is a modified Kneser-Ney model over the bytes of words, with n-grams
 of up to ``ORDER`` bytes.  Spark counts the n-grams of all texts that pass the
-plain rules.  The model keeps all n-grams of an order if these are at most
-``ENTRIES``; of more, it keeps the frequent ones that still fit, and the weight
-of the others goes to shorter n-grams.  It is stored as sorted arrays of hashes
-that tasks search.  For each language, texts whose perplexity
-lies outside a band around the language's median are rejected: too high is not
+plain rules and gives every n-gram of the corpus its probability; none is left
+out.  Tasks hold up to ``ENTRIES`` of the most used ones as sorted arrays; the
+others, if there are any, are looked up by a join.  For each language, texts whose
+perplexity lies outside a band around the language's median are rejected: too high is not
 that language, too low says nothing.
 """
 
@@ -17,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +25,7 @@ from laneqc.llm.words import BYTE_VALUES, Words, mix, span_hashes, split_words
 from laneqc.session import shared_dir
 
 ORDER = 5
+#: So many n-grams at most are sent to the tasks.
 ENTRIES = 1 << 20
 #: The band reaches so many standard deviations down and up from its middle, and at least so many decimal logarithms.
 #: It reaches further up, as names, addresses and numbers make good texts harder to predict.
@@ -106,91 +106,76 @@ def byte_grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[at >= 0], np.append(0, np.cumsum(size + 1)), which
 
 
-class HashArray:
-    """Numbers under 64-bit hashes, in two sorted arrays."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order].astype(np.float32)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is there, and its number."""
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys), np.float32)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.keys[at] == keys, self.values[at]
-
-
-def _hash(grams: np.ndarray) -> np.ndarray:
-    return mix(grams.astype(np.uint64) + np.uint64(1))
+def _suffix(order: int) -> Column:
+    """The last ``order`` bytes of an n-gram."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram")
 
 
 @dataclass
 class KneserNey:
-    """By order: probabilities of the n-grams kept, and the weight each context leaves to shorter ones."""
-
-    grams: list[HashArray]
-    rest: list[HashArray]
-
-    def probability(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        if order == 0:
-            return np.full(len(grams), 1 / 256)
-        grams = grams & ((1 << 8 * order) - 1)
-        known, out = self.grams[order - 1].find(_hash(grams))
-        out = out.astype(float)
-        missing = np.flatnonzero(~known)
-        if len(missing):
-            seen, rest = self.rest[order - 1].find(_hash(grams[missing] >> 8))
-            out[missing] = np.where(seen, rest, 1.0) * self.probability(grams[missing], order - 1)
-        return out
-
-    def add_order(self, grams: np.ndarray, count: np.ndarray, total: np.ndarray, discounts: np.ndarray) -> None:
-        """Add the next longer n-grams, with their counts and those of their contexts."""
-        share = (count - discounts[np.minimum(count, 3)]) / total
-        context, which = np.unique(grams >> 8, return_inverse=True)
-        rest = np.maximum(1 - np.bincount(which, share, len(context)), 1e-9)
-        lower = self.probability(grams, len(self.grams))
-        self.grams.append(HashArray(_hash(grams), share + rest[which] * lower))
-        self.rest.append(HashArray(_hash(context), rest))
+    """The n-grams ``found(gram, n, uses)`` in the texts, and by order the counts ``(gram, n)`` with their discounts."""
+
+    found: DataFrame
+    orders: list[tuple[DataFrame, list[float]]]
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """The distinct ones of ``grams(gram)`` with their ``probability``.
+
+        A context has at most 256 n-grams and an n-gram at most 256 longer ones, so no key gathers many rows.
+        """
+        shorter = None
+        for order, (counts, discounts) in enumerate(self.orders, 1):
+            discount = F.get(F.array(*[F.lit(x) for x in discounts]), F.least("n", F.lit(3)).cast("int"))
+            context = F.shiftright("gram", 8).alias("context")
+            contexts = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(discount).alias("held_back"))
+            rows = grams.select(_suffix(order)).distinct().select("gram", context, _suffix(order - 1).alias("ending"))
+            rows = rows.join(contexts, "context", "left").join(counts, "gram", "left")
+            rows = rows.join(shorter, "ending") if shorter is not None else rows.withColumn("lower", F.lit(1 / 256))
+            share = F.coalesce((F.col("n") - discount) / F.col("total"), F.lit(0.0))
+            rest = F.coalesce(F.col("held_back") / F.col("total"), F.lit(1.0))
+            known = rows.select("gram", (share + rest * F.col("lower")).alias("probability")).checkpoint()
+            shorter = known.toDF("ending", "lower")
+        return known
+
+    def probability(self, grams: np.ndarray) -> np.ndarray:
+        """The probabilities of a few n-grams."""
+        wanted = self.found.sparkSession.createDataFrame([(int(gram),) for gram in grams], "gram long")
+        known = dict(self.probabilities(wanted).collect())
+        return np.array([known[int(gram)] for gram in grams])
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``(gram, n)``: the longest n-grams of all texts that pass the plain rules."""
+    """``(gram, n, uses)``: the longest n-grams, how often they stand in texts that pass the plain rules, and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(0)):
                 grams, bounds, which = byte_grams(words)
-                used = ~fails_rules(rule_counts(words))[words.doc()]
-                times = np.bincount(which[used], minlength=len(bounds) - 1)
                 found, place = np.unique(grams, return_inverse=True)
-                n = np.bincount(place, np.repeat(times, np.diff(bounds)), len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found[n > 0]), pa.array(n[n > 0])], ["gram", "n"])
+                passed = ~fails_rules(rule_counts(words))[words.doc()]
+                columns = [pa.array(found)]
+                for some in (which[passed], which):
+                    times = np.repeat(np.bincount(some, minlength=len(bounds) - 1), np.diff(bounds))
+                    columns.append(pa.array(np.bincount(place, times, len(found)).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "n", "uses"])
 
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "gram long, n long, uses long")
+    return counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 def fit(texts: DataFrame) -> KneserNey:
     """The model of ``texts(text)``.  Shorter n-grams count the different bytes before them, as Kneser-Ney has it."""
     shared_dir(texts.sparkSession)
-    orders = [count_grams(texts).checkpoint()]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        orders.append(orders[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    model = KneserNey([], [])
-    for counts in reversed(orders):
-        few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]
-        at_least = [F.count_if(F.col("n") >= 1 << i).alias(f"m{i}") for i in range(48)]
-        row = counts.agg(*few, *at_least).first()
-        n, sizes = row[:4], row[4:]
-        least = 1 << next(i for i, size in enumerate(sizes) if size <= ENTRIES)
-        contexts = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("total"))
-        kept = counts.where(F.col("n") >= least).withColumn("context", F.shiftright("gram", 8))
-        table = kept.join(contexts, "context").select("gram", "n", "total").toArrow()
+    found = count_grams(texts).checkpoint()
+    counts, orders = found.where("n > 0").select("gram", "n"), []
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            counts = counts.groupBy(_suffix(order)).agg(F.count("*").alias("n")).checkpoint()
+        n = counts.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
         base = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
         discounts = [0.0] + [min(max(i - (i + 1) * base * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 for i in (1, 2, 3)]
-        model.add_order(*(table.column(c).to_numpy() for c in ("gram", "n", "total")), np.array(discounts))
-    return model
+        orders.append((counts, discounts))
+    return KneserNey(found, orders[::-1])
 
 
 def measure(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -199,28 +184,54 @@ def measure(df: DataFrame, text_col: str = "text") -> DataFrame:
     ``log_perplexity`` is the decimal logarithm of the perplexity per word; it
     is null for a text without words, such as a null one.
     """
-    sent = df.sparkSession.sparkContext.broadcast(fit(df.select(F.col(text_col).alias("text"))))
+    model = fit(df.select(F.col(f"`{text_col}`").alias("text")))
+    costs = model.found.select("gram", "uses").join(model.probabilities(model.found), "gram")
+    costs = costs.select("gram", "uses", (-F.log10("probability")).alias("cost")).checkpoint()
+    sizes = costs.agg(*[F.count_if(F.col("uses") >= 1 << i) for i in range(48)]).first()
+    least = 1 << next(i for i, size in enumerate(sizes) if size <= ENTRIES)
+    table = costs.where(F.col("uses") >= least).select("gram", "cost").toArrow().sort_by("gram")
+    sent = df.sparkSession.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("gram", "cost")))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        columns: dict[str, list] = {c: [np.zeros(0)] for c in (*COUNTS, "base_failed", "log_perplexity")}
+        keys, values = sent.value
+        columns: dict[str, list] = {c: [np.zeros(0)] for c in (*COUNTS, "base_failed", "text_cost", "n_rare")}
+        rare = [np.zeros(0, np.int64)]
         for words in split_words(texts):
             grams, bounds, which = byte_grams(words)
-            found, place = np.unique(grams, return_inverse=True)
-            cost = np.append(0, np.cumsum(-np.log10(sent.value.probability(found))[place]))
+            at = np.searchsorted(keys, grams)
+            known = np.append(keys, -1)[at] == grams
+            cost = np.append(0, np.cumsum(np.where(known, np.append(values, 0)[at], 0)))
             doc, size = words.doc(), len(words.counts)
-            total = np.bincount(doc, np.diff(cost[bounds])[which], size)
-            length = words.counts
             counts = rule_counts(words)
-            counts |= {"base_failed": fails_rules(counts), "log_perplexity": np.where(length > 0, total / np.maximum(length, 1), np.nan)}
-            for name, values in counts.items():
-                columns[name].append(values)
-        joined = {name: np.concatenate(values) for name, values in columns.items()}
-        perplexity = joined.pop("log_perplexity")
-        failed = pa.array(joined.pop("base_failed").astype(bool))
-        return [*(pa.array(x.astype(np.int64)) for x in joined.values()), failed, pa.array(perplexity, mask=np.isnan(perplexity))]
+            # The n-grams that are not at hand, for each word of the texts.
+            others = grams[~known]
+            begin = np.append(0, np.cumsum(~known))[bounds]
+            n = np.diff(begin)[which]
+            rare.append(others[np.repeat(begin[which] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+            counts |= {
+                "base_failed": fails_rules(counts), "text_cost": np.bincount(doc, np.diff(cost[bounds])[which], size),
+                "n_rare": np.bincount(doc, n, size),
+            }
+            for name, values_of in counts.items():
+                columns[name].append(values_of)
+        joined = {name: np.concatenate(values_of) for name, values_of in columns.items()}
+        ends = np.append(0, np.cumsum(joined["n_rare"])).astype(np.int32)
+        return [
+            *(pa.array(joined[c].astype(np.int64)) for c in COUNTS), pa.array(joined["base_failed"].astype(bool)),
+            pa.array(joined["text_cost"].astype(float)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare))),
+        ]
 
     added = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
-    return add_columns(df, [text_col], compute, added.add("base_failed", "boolean").add("log_perplexity", "double"), drop=(text_col,))
+    added = added.add("base_failed", "boolean").add("text_cost", "double").add("rare_grams", T.ArrayType(T.LongType()))
+    rows = add_columns(df, [text_col], compute, added, drop=(text_col,))
+    cost = F.col("text_cost")
+    if least > 1:
+        rows = rows.withColumn("text_row", F.monotonically_increasing_id()).checkpoint()
+        others = rows.select("text_row", F.explode("rare_grams").alias("gram")).join(costs.where(F.col("uses") < least), "gram")
+        rows = rows.join(others.groupBy("text_row").agg(F.sum("cost").alias("rare_cost")), "text_row", "left")
+        cost = cost + F.coalesce("rare_cost", F.lit(0.0))
+    rows = rows.withColumn("log_perplexity", F.when(F.col("n_words") > 0, cost / F.col("n_words")))
+    return rows.drop("text_cost", "rare_grams", "text_row", "rare_cost")
 
 
 def _beside(rows: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:

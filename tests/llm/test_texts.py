@@ -195,6 +195,16 @@ def test_kneser_ney_probabilities_add_up_to_one(spark):
     assert model.probability(context + np.arange(256)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_perplexity_counts_every_gram_however_few_are_sent_to_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [None, ""] + [" ".join("".join(rng.choices("etaoinß", k=rng.randint(1, 7))) for _ in range(70)) for _ in range(30)]
+    whole = {r.doc_id: r.log_perplexity for r in quality.measure(frame(spark, texts)).collect()}
+    for entries in (300, 0):
+        monkeypatch.setattr(quality, "ENTRIES", entries)
+        found = {r.doc_id: r.log_perplexity for r in quality.measure(frame(spark, texts)).collect()}
+        assert found == {i: x and pytest.approx(x, rel=1e-9) for i, x in whole.items()}
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><script>if (a<b) x('</p>')</script></head><body><header><a href=/>Home</a></header>"

@@ -407,3 +407,17 @@ def test_a_load_that_stopped_half_way_is_repeated(spark, tmp_path, monkeypatch):
         bronze.ingest_reports(spark, *reports_of(spark, before[:1]), out)
     bronze.ingest_reports(spark, *reports_of(spark, before), out)
     assert spark.read.parquet(f"{out}/index_hopping_counts").count() == 2
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(130):
+        (tmp_path / f"disk/r{i}").mkdir(parents=True)
+        (tmp_path / f"disk/r{i}/SampleSheet.csv").write_text(f"sheet {i}")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "folders of a disk")
+    sheets = files.read_text_files(spark, [str(tmp_path / "disk")], "sheet_path", "SampleSheet.csv")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 100
+    assert {r.content for r in sheets.collect()} == {f"sheet {i}" for i in range(130)}

@@ -421,3 +421,12 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages) <= 100
     assert {r.content for r in sheets.collect()} == {f"sheet {i}" for i in range(130)}
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(200).withColumn("run", F.col("id") % 100)
+    for _ in range(2):
+        bronze._write_partitions(rows, str(tmp_path / "table"), "run")
+    written = [path.name for path in tmp_path.glob("table/run=*/*.parquet")]
+    assert len(written) == 100 and len({name.split("-")[1] for name in written}) > 4
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 200

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneqc.llm.graph import components
@@ -30,6 +30,7 @@ from laneqc.llm.words import Words, mix, span_hashes, split_words
 from laneqc.session import new_output_dir
 
 BANDS, ROWS = 40, 5
+SCREEN_CELLS = 1 << 18  # of 64 bits
 _random = np.random.default_rng(0)
 FACTORS = _random.integers(0, 1 << 64, BANDS * ROWS, np.uint64) | np.uint64(1)
 SHIFTS = _random.integers(0, 1 << 64, BANDS * ROWS, np.uint64)
@@ -99,17 +100,39 @@ def own_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def band_keys(nodes: DataFrame) -> DataFrame:
-    """A row ``(key, node)`` for each band of each row."""
+    """A row ``(key, node)`` for each band of each node; copies of a node in one batch count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = as_rows(batch.column(1))[:, : 8 * BANDS].copy().view(np.int64) if len(batch) else np.zeros((0, BANDS), np.int64)
-            node = np.repeat(batch.column(0).to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(node)], ["key", "node"])
+            if len(batch):
+                node, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+                keys = as_rows(batch.column(1).take(pa.array(first)))[:, : 8 * BANDS].copy().view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(node, BANDS))], ["key", "node"])
 
     return nodes.select("node", "sketch").mapInArrow(run, "key long, node long")
 
 
+def buckets(nodes: DataFrame) -> DataFrame:
+    """Rows ``(key, least, node)`` of the keys that several nodes share, with the least of these; keys are shuffled once."""
+    bucket = Window.partitionBy("key")
+    keyed = band_keys(nodes).select("key", F.min("node").over(bucket).alias("least"), "node", F.max("node").over(bucket).alias("most"))
+    return keyed.where("least < most").select("key", "least", "node").distinct()
+
+
+def screened(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All ``rows`` whose ``keys`` are in ``wanted``, and few others.
+
+    A join with ``wanted`` then shuffles little else.  The bitmap that is
+    broadcast has one size for all corpora; a fuller one lets more rows pass.
+    """
+    place = F.xxhash64(*keys)
+    cell, bit = F.shiftrightunsigned(place, 6).bitwiseAND(F.lit(SCREEN_CELLS - 1)), place.bitwiseAND(F.lit(63)).cast("int")
+    bitmap = wanted.select(cell.alias("cell"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    bitmap = bitmap.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+    found = rows.withColumns({"cell": cell, "bit": bit}).join(F.broadcast(bitmap), "cell")
+    return found.where(F.getbit("bits", F.col("bit")) == 1).select(*rows.columns)
+
+
 def agreeing(similarity: float) -> int:
     """How many minima two sets of that similarity share at least, but for a chance of one in a billion."""
     n = BANDS * ROWS
@@ -243,7 +266,7 @@ def exact_links(members: DataFrame, texts: DataFrame, size: int, percent: int, s
                 joined = own != own[label]
                 yield pa.RecordBatch.from_arrays([pa.array(own[joined]), pa.array(own[label][joined])], ["a", "b"])
 
-    rows = sharded(members, "cluster", shard_size).join(texts, "node").select("cluster", "shard", "root", "text")
+    rows = sharded(members, "cluster", shard_size).join(screened(texts, members, "node"), "node").select("cluster", "shard", "root", "text")
     return rows.repartition("cluster", "shard").sortWithinPartitions("cluster", "shard").mapInArrow(search, "a long, b long").distinct()
 
 
@@ -275,16 +298,14 @@ def near_duplicates(
     full = rows.where("n > 0")
     nodes = saved("nodes", full.groupBy("node").agg(F.min(F.struct("doc", "tag")).alias("lead")).select("node", "lead.*"))
 
-    keyed = band_keys(full)
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    keyed = saved("buckets", keyed.join(saved("shared", shared.select("key", "least")), "key").distinct())
+    keyed = saved("buckets", buckets(full))
     stars = keyed.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     # From here on, only sets that share a bucket with another one are needed.
     wanted = saved("wanted", keyed.select("node").distinct().join(nodes, "node"))
     minima = F.expr(f"substring(sketch, {8 * BANDS + 1}, {BANDS * ROWS})").alias("minima")
     minima, texts = (
-        one_each(saved(name, table.join(wanted.select("node", "doc", "tag"), ["doc", "tag"]).select("node", value)), wanted)
-        for name, table, value in (("minima", full.drop("node"), minima), ("texts", own_rows(df, id_col, text_col), "text")))
+        one_each(saved(name, screened(table, wanted, "doc", "tag").join(wanted, ["doc", "tag"]).select("node", name)), wanted)
+        for name, table in (("minima", full.select("doc", "tag", minima)), ("text", own_rows(df, id_col, text_col))))
 
     links = confirmed(saved("stars", verified(stars, minima, similarity)), texts, shingle_words, percent)
     links = saved("links", links)

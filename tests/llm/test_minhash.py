@@ -58,6 +58,25 @@ def test_components_near_the_limit(spark):
     assert sorted((r.doc, r.lead.doc) for r in found) == [(row[0], lead) for row, lead in zip(data, leads(data, 1), strict=True)]
 
 
+def test_buckets_shuffle_each_key_once(spark):
+    data = [(i, " ".join(f"w{i // 2}x{j}" for j in range(20)) + f" {i}", None) for i in range(40)]
+    nodes = minhash.sketched(spark.createDataFrame(data, SCHEMA), "doc_id", "text", 1)
+    found = minhash.buckets(nodes)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    keys: dict[int, set] = {}
+    for key, node in minhash.band_keys(nodes).collect():
+        keys.setdefault(key, set()).add(node)
+    want = sorted((key, min(own), node) for key, own in keys.items() if len(own) > 1 for node in own)
+    assert want and sorted(tuple(r) for r in found.collect()) == want
+
+
+def test_screen_drops_most_rows_that_are_not_wanted(spark):
+    rows = spark.range(20000).selectExpr("id as doc", "id * 7 as tag", "'x' as text")
+    wanted = rows.where("doc % 100 = 0").select("doc", "tag")
+    found = {r.doc for r in minhash.screened(rows, wanted, "doc", "tag").collect()}
+    assert found >= set(range(0, 20000, 100)) and len(found) < 300
+
+
 def test_empty_table(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
+from laneqc.sources import files
 from laneqc.sources.samplesheet import header_check, parse_sheets_v1, parse_sheets_v2, sheet_columns
 from laneqc.sources.text_reports import check_manifest_paths, index_summary_blocks, manifest_lines
 
@@ -126,3 +129,16 @@ def test_sheet_without_data_section(spark):
     assert parse_sheets_v2(sheet).count() == 0
     r = header_check(sheet).collect()[0]
     assert (r.has_data, r.has_lane) == (False, False)
+
+
+def test_reports_by_name_are_opened_as_plain_files(spark, tmp_path):
+    text = "Lane,index,index2,# Reads,% of Unknown Barcodes,% of All Reads\n1,ACGT,,5,0.5,0.1\n2,\"AC,é\",TT,7,0.25,0.2\n"
+    for run in ("a", "b c"):
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "Top_Unknown_Barcodes.csv").write_text(text, encoding="utf-8")
+        (tmp_path / run / "Top_Unknown_Barcodes.csv.gz").write_bytes(gzip.compress(text.encode()))
+    plain, packed = (files.read_top_unknown(spark, [str(tmp_path)], f"Top_Unknown_Barcodes.csv{end}") for end in ("", ".gz"))
+    rows = lambda df: sorted(tuple(r) for r in df.drop("file_mtime").collect())
+    assert "FileScan binaryFile" in plain._jdf.queryExecution().simpleString()
+    assert rows(plain) == rows(packed)
+    assert rows(plain)[0] == (1, "ACGT", "", 5, 0.5, 0.1, f"{tmp_path}/a") and len(rows(plain)) == 4
